@@ -33,3 +33,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy projection at least one partition per core.
+
+    A scan already split into as many partitions as there are cores is
+    returned unchanged (the usual case on a cluster).  A scan with fewer
+    splits -- one small file, one row group -- is spread round-robin so
+    the projection that follows runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
