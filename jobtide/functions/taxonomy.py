@@ -319,33 +319,34 @@ def _closure_ids(term: str) -> list[int]:
     return [TERM_ID[t] for t in TERMS if term.startswith(t)]
 
 
-def present_term_ids(text: Column) -> Column:
-    """Distinct ids of the rule terms occurring in ``text`` (array<int>)."""
-    found = F.regexp_extract_all(text, F.lit(TERM_PATTERN), 1)
-    closure = F.create_map(*[x for t in TERMS
-                             for x in (F.lit(t), F.array(*[F.lit(i) for i in _closure_ids(t)]))])
-    return F.array_distinct(F.flatten(F.transform(F.array_distinct(found),
-                                                  lambda x: F.element_at(closure, x))))
+# The classifier is generated once as Spark SQL expression text and handed
+# to ``F.expr``: one parse per stage instead of thousands of JVM calls.
 
+def sql_str(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _packed_sum(ids: Column, weights: dict[int, int]) -> Column:
-    """Sum over ``ids`` of ``weights[id]`` (0 when absent), as BIGINT."""
-    table = F.array(*[F.lit(weights.get(i, 0)).cast("bigint") for i in range(1, len(TERMS) + 1)])
-    return F.aggregate(ids, F.lit(0).cast("bigint"), lambda acc, i: acc + F.element_at(table, i))
 
+def _ids_sql(text: str) -> str:
+    closure = ", ".join(f"{sql_str(t)}, array({', '.join(str(i) for i in _closure_ids(t))})"
+                        for t in TERMS)
+    found = f"array_distinct(regexp_extract_all({text}, {sql_str(TERM_PATTERN)}, 1))"
+    return (f"array_distinct(flatten(transform({found}, "
+            f"x -> coalesce(try_element_at(map({closure}), x), array()))))")
 
-def _has_id(ids: Column, term: str) -> Column:
-    return F.array_contains(ids, F.lit(TERM_ID[term]))
 
+def _packed_sum_sql(ids: str, weights: dict[int, int]) -> str:
+    table = ", ".join(f"{weights.get(i, 0)}L" for i in range(1, len(TERMS) + 1))
+    return f"aggregate({ids}, 0L, (acc, i) -> acc + element_at(array({table}), i))"
 
-def _present(ids: Column, terms) -> Column:
+
+def _present_sql(ids: str, terms) -> str:
     if not terms:
-        return F.lit(True)
-    out = None
-    for t in terms:
-        c = _has_id(ids, t)
-        out = c if out is None else (out | c)
-    return out
+        return "true"
+    return "(" + " OR ".join(f"array_contains({ids}, {TERM_ID[t]})" for t in terms) + ")"
+
+
+def _rlike_sql(text: str, pattern: str) -> str:
+    return f"({text} RLIKE {sql_str('(?U)' + pattern)})"
 
 
 # Packing of bucket scores: SLOT bits per bucket, BUCKETS_PER_WORD per BIGINT.
@@ -368,64 +369,96 @@ def _bucket_weights(buckets, non_it: bool) -> list[dict[int, int]]:
     return words
 
 
-def _regex_bonus(text: Column, buckets) -> dict[int, Column]:
-    """Whole-word bucket keywords (worth 2): bucket index -> score Column."""
-    out = {}
+def _pack_columns(prefix: str, buckets, non_it: bool, ids: str) -> dict[str, str]:
+    """Column name -> SQL of each packed word of bucket scores."""
+    return {f"{prefix}{w}": _packed_sum_sql(ids, weights)
+            for w, weights in enumerate(_bucket_weights(buckets, non_it))}
+
+
+def _best_bucket_sql(prefix: str, text: str, buckets) -> str:
+    """Packed winner ``score * 64 + (63 - position)`` of the buckets."""
+    candidates = []
     for b, (_name, kws) in enumerate(buckets):
+        w, slot = divmod(b, BUCKETS_PER_WORD)
+        score = f"(({prefix}{w} >> {SLOT * slot}) & {(1 << SLOT) - 1})"
         for k in kws:
             if _is_regex(k):
-                out[b] = out.get(b, F.lit(0)) + F.when(text.rlike("(?U)" + k), 2).otherwise(0)
-    return out
-
+                score += f" + CASE WHEN {_rlike_sql(text, k)} THEN 2 ELSE 0 END"
+        candidates.append(f"({score}) * 64 + {63 - b}")
+    return "greatest(" + ", ".join(candidates) + ")"
 
-def _best_bucket(ids: Column, text: Column, buckets, non_it: bool, other: str) -> Column:
-    """struct(score, domain) of the best bucket; ties to the earlier one.
 
-    Scores are compared as ``score * 64 + (63 - position)`` so the winner
-    is one ``greatest`` over integers.
-    """
-    packs = [_packed_sum(ids, w) for w in _bucket_weights(buckets, non_it)]
-    bonus = _regex_bonus(text, buckets)
-    candidates = []
-    for b in range(len(buckets)):
-        w, slot = divmod(b, BUCKETS_PER_WORD)
-        score = F.shiftright(packs[w], SLOT * slot).bitwiseAND(F.lit((1 << SLOT) - 1))
-        if b in bonus:
-            score = score + bonus[b]
-        candidates.append(score * 64 + (63 - b))
-    best = F.greatest(*candidates)
-    score = F.floor(best / 64).cast("int")
-    pos = 63 - (best % 64)
-    names = F.array(*[F.lit(n) for n, _ in buckets])
-    domain = F.element_at(names, (pos + 1).cast("int"))
-    return F.when(score > 0, F.struct(score.alias("score"), domain.alias("domain"))) \
-        .otherwise(F.struct(F.lit(0).alias("score"), F.lit(other).alias("domain")))
+def _domain_sql(packed: str, buckets, other: str) -> str:
+    names = ", ".join(sql_str(n) for n, _ in buckets)
+    return (f"CASE WHEN {packed} >= 64 THEN element_at(array({names}), "
+            f"CAST(64 - ({packed} % 64) AS INT)) ELSE {sql_str(other)} END")
 
 
-def best_it_domain(text: Column) -> Column:
-    return _best_bucket(present_term_ids(text), text, IT_DOMAINS, False, IT_OTHER)
+def _l3_sql(ids: str, rules) -> str:
+    if not rules:
+        return "CAST(NULL AS STRING)"
+    parts = " ".join(f"WHEN {_present_sql(ids, terms)} THEN {sql_str(l3)}" for terms, l3 in rules)
+    return f"CASE {parts} ELSE NULL END"
 
 
-def best_non_it_domain(text: Column) -> Column:
-    return _best_bucket(present_term_ids(text), text, NON_IT_DOMAINS, True, NON_IT_OTHER)
+def _subdomain_sql(ids: str, l1: str, level: int) -> str:
+    """CASE giving domain_l2 (level 2) or domain_l3 (level 3) for the chosen L1."""
+    whens = []
+    for name, (branches, fallback, any_l3) in SUBDOMAINS.items():
+        any_l3_sql = _l3_sql(ids, any_l3)
+        inner = []
+        for terms, l2_name, l3_rules in branches:
+            val = sql_str(l2_name) if level == 2 else (_l3_sql(ids, l3_rules) if l3_rules
+                                                       else any_l3_sql)
+            inner.append(f"WHEN {_present_sql(ids, terms)} THEN {val}")
+        if level == 2:
+            default = sql_str(fallback) if fallback is not None else "CAST(NULL AS STRING)"
+        else:
+            default = any_l3_sql
+        whens.append(f"WHEN {l1} = {sql_str(name)} THEN CASE {' '.join(inner)} ELSE {default} END")
+    return f"CASE {' '.join(whens)} ELSE CAST(NULL AS STRING) END"
+
+
+def _word_count_sql(text: str) -> str:
+    return f"size(array_distinct(regexp_extract_all({text}, {sql_str(_word_regex(IT_WORDS))}, 1)))"
+
+
+def _it_score_sql(ids: str, text: str) -> str:
+    phrases = _packed_sum_sql(ids, {TERM_ID[p]: 2 for p in IT_PHRASES})
+    patterns = " + ".join(f"CASE WHEN {_rlike_sql(text, p)} THEN 2 ELSE 0 END" for p in IT_PATTERNS)
+    return f"CAST(({phrases}) + {_word_count_sql(text)} + {patterns} AS INT)"
+
+
+def _classifier_sql() -> dict[str, str]:
+    t, ids = "_tax_text", "_tax_ids"
+    it_best = _best_bucket_sql("_tax_pi", t, IT_DOMAINS)
+    non_best = _best_bucket_sql("_tax_pn", t, NON_IT_DOMAINS)
+    packs = {**_pack_columns("_tax_pi", IT_DOMAINS, False, ids),
+             **_pack_columns("_tax_pn", NON_IT_DOMAINS, True, ids)}
+    return {
+        "ids": _ids_sql(t),
+        "it_score": _it_score_sql(ids, t),
+        "packs": packs,
+        "packed": f"CASE WHEN _tax_it >= 2 THEN {it_best} ELSE {non_best} END",
+        "l1": (f"CASE WHEN _tax_it >= 2 THEN {_domain_sql('_tax_best', IT_DOMAINS, IT_OTHER)} "
+               f"ELSE {_domain_sql('_tax_best', NON_IT_DOMAINS, NON_IT_OTHER)} END"),
+        "l2": _subdomain_sql(ids, "_tax_l1", 2),
+        "l3": _subdomain_sql(ids, "_tax_l1", 3),
+    }
+
+
+CLASSIFIER_SQL = _classifier_sql()
 
 
 def it_word_count(text: Column) -> Column:
     return F.size(F.array_distinct(F.regexp_extract_all(text, F.lit(_word_regex(IT_WORDS)), 1)))
 
 
-def _it_phrase_score(ids: Column) -> Column:
-    return _packed_sum(ids, {TERM_ID[p]: 2 for p in IT_PHRASES}).cast("int")
-
-
-def _it_pattern_score(text: Column) -> Column:
-    return sum((F.when(text.rlike("(?U)" + p), 2).otherwise(0) for p in IT_PATTERNS), F.lit(0))
-
-
 def it_score(text: Column) -> Column:
     """Sum of IT signal weights present in ``text``, each counted once."""
     phrase = sum((F.when(_has(text, p), 2).otherwise(0) for p in IT_PHRASES), F.lit(0))
-    return (phrase + it_word_count(text) + _it_pattern_score(text)).cast("int")
+    patterns = sum((F.when(text.rlike("(?U)" + p), 2).otherwise(0) for p in IT_PATTERNS), F.lit(0))
+    return (phrase + it_word_count(text) + patterns).cast("int")
 
 
 def is_it_any_signal(text: Column) -> Column:
@@ -435,62 +468,36 @@ def is_it_any_signal(text: Column) -> Column:
             | text.rlike("(?U)(" + "|".join(IT_PATTERNS) + ")"))
 
 
-def _l3_expr(ids: Column, rules) -> Column:
-    out = F.lit(None).cast("string")
-    for terms, l3 in reversed(rules):
-        out = F.when(_present(ids, terms), F.lit(l3)).otherwise(out)
-    return out
-
-
-def _subdomains(ids: Column, l1: Column) -> Column:
-    """struct(domain_l2, domain_l3) for the chosen first level."""
-    null = F.lit(None).cast("string")
-    l2_out, l3_out = null, null
-    for name, (branches, fallback, any_l3) in SUBDOMAINS.items():
-        any_l3_expr = _l3_expr(ids, any_l3) if any_l3 else null
-        l2 = F.lit(fallback).cast("string")
-        l3 = any_l3_expr
-        for terms, l2_name, l3_rules in reversed(branches):
-            hit = _present(ids, terms)
-            l2 = F.when(hit, F.lit(l2_name)).otherwise(l2)
-            l3 = F.when(hit, _l3_expr(ids, l3_rules) if l3_rules else any_l3_expr).otherwise(l3)
-        l2_out = F.when(l1 == F.lit(name), l2).otherwise(l2_out)
-        l3_out = F.when(l1 == F.lit(name), l3).otherwise(l3_out)
-    return F.struct(l2_out.alias("domain_l2"), l3_out.alias("domain_l3"))
-
-
 def classify(df: DataFrame, text_col: str = "_tax_text", out: str = "taxonomy") -> DataFrame:
     """Add a struct column ``out`` with the full classification of ``text_col``.
 
     Fields: category_primary, domain_l1, domain_l2, domain_l3,
-    tax_confidence (double), it_score, l1_score.
+    tax_confidence (double), it_score, l1_score.  Staged so that the term
+    detection runs once per row and every later stage reads its result.
     """
-    text = F.col(text_col)
-    staged = df.withColumn("_ids", present_term_ids(text))
-    ids = F.col("_ids")
-    staged = staged.withColumn(
-        "_it_score",
-        (_it_phrase_score(ids) + it_word_count(text) + _it_pattern_score(text)).cast("int"))
-    is_it = F.col("_it_score") >= 2
-    staged = staged.withColumn(
-        "_best", F.when(is_it, _best_bucket(ids, text, IT_DOMAINS, False, IT_OTHER))
-        .otherwise(_best_bucket(ids, text, NON_IT_DOMAINS, True, NON_IT_OTHER)))
-    l1 = F.col("_best.domain")
-    staged = staged.withColumn("_sub", _subdomains(ids, l1))
-    l1_score = F.col("_best.score")
-    hundredths = F.when(is_it, F.least(F.lit(100), 35 + 8 * F.col("_it_score") + 5 * l1_score)) \
-        .when(l1 == F.lit(NON_IT_OTHER), F.lit(35)) \
+    sql = CLASSIFIER_SQL
+    cols = df.columns
+    staged = df if text_col == "_tax_text" else df.withColumn("_tax_text", F.col(text_col))
+    staged = staged.select("*", F.expr(sql["ids"]).alias("_tax_ids"))
+    staged = staged.select("*", F.expr(sql["it_score"]).alias("_tax_it"),
+                           *[F.expr(v).alias(k) for k, v in sql["packs"].items()])
+    staged = staged.select("*", F.expr(sql["packed"]).alias("_tax_best"))
+    staged = staged.select("*", F.expr(sql["l1"]).alias("_tax_l1"))
+    is_it = F.col("_tax_it") >= 2
+    l1_score = F.floor(F.col("_tax_best") / 64).cast("int")
+    hundredths = F.when(is_it, F.least(F.lit(100), 35 + 8 * F.col("_tax_it") + 5 * l1_score)) \
+        .when(F.col("_tax_l1") == F.lit(NON_IT_OTHER), F.lit(35)) \
         .otherwise(F.least(F.lit(100), 30 + 12 * l1_score))
     result = F.struct(
         F.when(is_it, F.lit("IT")).otherwise(F.lit("Non-IT")).alias("category_primary"),
-        l1.alias("domain_l1"),
-        F.col("_sub.domain_l2").alias("domain_l2"),
-        F.col("_sub.domain_l3").alias("domain_l3"),
+        F.col("_tax_l1").alias("domain_l1"),
+        F.expr(sql["l2"]).alias("domain_l2"),
+        F.expr(sql["l3"]).alias("domain_l3"),
         (hundredths.cast("double") / F.lit(100.0)).alias("tax_confidence"),
-        F.col("_it_score").alias("it_score"),
+        F.col("_tax_it").alias("it_score"),
         l1_score.alias("l1_score"),
     )
-    return staged.withColumn(out, result).drop("_ids", "_it_score", "_best", "_sub")
+    return staged.select(*cols, result.alias(out))
 
 
 def classify_columns(df: DataFrame, out: str = "taxonomy", profile: str | None = "full",
