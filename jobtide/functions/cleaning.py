@@ -67,9 +67,32 @@ def as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_lit(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+WHITESPACE_SQL = _sql_lit(WHITESPACE)
+
+
+def _name_sql(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _trim_sql(c: str) -> str:
+    return f"btrim({_name_sql(c)}, {WHITESPACE_SQL})"
+
+
+def _token_sql(trimmed_sql: str, profile: str) -> str:
+    tokens, ci = PROFILES[profile]
+    probe = f"lower({trimmed_sql})" if ci else trimmed_sql
+    return f"{probe} IN ({', '.join(_sql_lit(t) for t in tokens)})"
+
+
 def trimmed(c: str | Column) -> Column:
     """Cell with white space removed at both ends (NULL stays NULL)."""
-    return F.btrim(as_col(c), F.lit(WHITESPACE))
+    if isinstance(c, str):
+        return F.expr(_trim_sql(c))
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_token(trimmed_value: Column, profile: str) -> Column:
@@ -80,12 +103,18 @@ def is_token(trimmed_value: Column, profile: str) -> Column:
 
 def is_missing(c: str | Column, profile: str = "full") -> Column:
     """True when the cell is NULL or, trimmed, a sentinel of ``profile``."""
+    if isinstance(c, str):
+        t = _trim_sql(c)
+        return F.expr(f"({t} IS NULL OR {_token_sql(t, profile)})")
     t = trimmed(c)
     return t.isNull() | is_token(t, profile)
 
 
 def nullify(c: str | Column, profile: str = "full") -> Column:
     """Trimmed cell, or NULL when it is missing under ``profile``."""
+    if isinstance(c, str):
+        t = _trim_sql(c)
+        return F.expr(f"CASE WHEN {_token_sql(t, profile)} THEN NULL ELSE {t} END")
     t = trimmed(c)
     return F.when(~is_token(t, profile), t)
 
