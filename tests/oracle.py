@@ -38,17 +38,22 @@ def rows_of_spark(df) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
 
 
-def rows_of_sql(base_dir: str, sql: str) -> list[tuple]:
+def rows_of_sql(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duck(base_dir)
     try:
-        return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+        cur = con.execute(sql)
+        names = [d[0] for d in cur.description]
+        return names, sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=repr)
     finally:
         con.close()
 
 
 def assert_same(df, base_dir: str, sql: str) -> None:
+    """Same multiset of rows, over the columns the SQL names (matched by name)."""
+    names, want = rows_of_sql(base_dir, sql)
+    if df.columns != names:
+        df = df.select(*names)
     got = rows_of_spark(df)
-    want = rows_of_sql(base_dir, sql)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -30,7 +30,7 @@ COLS = {
 
 def _run(job, spark, base):
     df = job(spark, base)
-    return df.select(*COLS[job]) if job in COLS else df
+    return df
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
