@@ -419,3 +419,32 @@ FROM w GROUP BY CAST(ts AS DATE)
 
 
 HIGHLIGHTS_PANELS_SQL = _highlights_sql(30)
+
+
+def salary_quantiles_by_domain(spark: SparkSession, base_dir: str,
+                               accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of monthly NPR salary midpoints per first-level domain.
+
+    One row per advert (its newest observation); quantiles come from
+    Spark's mergeable percentile sketch, so each domain is summarised
+    map-side before the shuffle whatever its size.
+    """
+    from jobtide.functions import extract as ex
+    raw = read_table(spark, base_dir, "postings_raw", KEY_INPUT + ("compensation", "domain_l1"))
+    keyed = raw.select(obs.global_key_of_raw().alias("global_key"),
+                       F.lower(nullify("source")).alias("source"),
+                       parse_iso_utc("scraped_at").alias("scraped_ts"), "obs_id",
+                       "compensation", "domain_l1")
+    latest = obs.newest_per_key(keyed, "global_key", "scraped_ts",
+                                [F.col("source"), -F.col("obs_id")],
+                                ["compensation", "domain_l1"])
+    sal = ex.salary(F.col("compensation"))
+    pay = latest.select(F.coalesce(nullify("domain_l1", "upsert"), F.lit("Unknown")).alias("domain_l1"),
+                        sal.alias("s"))
+    kept = pay.where((F.col("s.currency") == "NPR") & (F.col("s.period") == "month")
+                     & F.col("s.sal_min").isNotNull() & F.col("s.sal_max").isNotNull())
+    mid = (F.col("s.sal_min") + F.col("s.sal_max")) / F.lit(2.0)
+    q = F.percentile_approx(mid, [0.25, 0.5, 0.75], accuracy)
+    return kept.groupBy("domain_l1").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "domain_l1", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+        F.col("_q")[2].alias("p75"))

@@ -75,3 +75,36 @@ def test_title_keywords_fixture(spark):
     words = df.select(F.explode(an.title_keywords(F.col("title"))).alias("keyword"))
     got = {r.keyword: r["count"] for r in an.top_counts(words, F.col("keyword"), 15, "keyword").collect()}
     assert got == {"developer": 2, ".net": 1, "c#": 1}
+
+
+def test_salary_quantiles_rank_bound(spark, sf01):
+    import math
+    from pyspark.sql import functions as F
+    from jobtide.functions import extract as ex
+    from jobtide.operators import observations as obs
+    from jobtide.functions.cleaning import nullify
+    from jobtide.functions.times import parse_iso_utc
+    got = {r.domain_l1: r for r in plan.salary_quantiles_by_domain(spark, sf01).collect()}
+    raw = spark.read.parquet(sf01 + "/postings_raw.parquet")
+    keyed = raw.select(obs.global_key_of_raw().alias("global_key"),
+                       F.lower(nullify("source")).alias("source"),
+                       parse_iso_utc("scraped_at").alias("scraped_ts"), "obs_id",
+                       "compensation", "domain_l1")
+    latest = obs.newest_per_key(keyed, "global_key", "scraped_ts",
+                                [F.col("source"), -F.col("obs_id")], ["compensation", "domain_l1"])
+    s = ex.salary(F.col("compensation"))
+    mids = {}
+    for r in latest.select(F.coalesce(nullify("domain_l1", "upsert"), F.lit("Unknown")).alias("d"),
+                           s.alias("s")).collect():
+        if r.s.currency == "NPR" and r.s.period == "month" and r.s.sal_min is not None:
+            mids.setdefault(r.d, []).append((r.s.sal_min + r.s.sal_max) / 2)
+    assert set(got) == set(mids)
+    for d, values in mids.items():
+        values.sort()
+        n = len(values)
+        assert got[d].n == n
+        for qv, val in ((0.25, got[d].p25), (0.5, got[d].p50), (0.75, got[d].p75)):
+            exact = math.ceil(qv * n)
+            lo = values.index(val) + 1
+            hi = n - values[::-1].index(val)
+            assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
