@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtide.functions import extract as ex
 from jobtide.operators import pages as po
 from jobtide.plans.merge import Portal, load_registry, merge_cycle
-from jobtide.sources.tables import read_table, spread
+from jobtide.sources.tables import read_table
 
 
 def _layouts(registry: list[Portal]) -> dict[str, str]:
@@ -20,7 +20,7 @@ def _of_layout(registry: list[Portal], layout: str) -> list[Portal]:
 
 
 def gated_pages(spark: SparkSession, base_dir: str, registry: list[Portal]) -> DataFrame:
-    pages = spread(read_table(spark, base_dir, "stored_pages"))
+    pages = read_table(spark, base_dir, "stored_pages")
     return po.gate(pages, _layouts(registry))
 
 
@@ -123,7 +123,7 @@ def harvest_card_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_seen_links(spark: SparkSession, base_dir: str, n: int = 300) -> DataFrame:
     """Every href of listing pages at its first occurrence per portal, first ``n``."""
-    pages = spread(read_table(spark, base_dir, "stored_pages"))
+    pages = read_table(spark, base_dir, "stored_pages")
     links = (pages.where(F.col("kind") == "listing")
              .select("portal", "page_id", "fetched_at",
                      F.posexplode(ex.hrefs(F.col("html"))).alias("pos", "href")))
@@ -162,7 +162,7 @@ def extract_page_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _text_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     registry = load_registry(spark, base_dir)
-    pages = spread(read_table(spark, base_dir, "stored_pages"))
+    pages = read_table(spark, base_dir, "stored_pages")
     names = [p.name for p in _of_layout(registry, "text")]
     return pages.where((F.col("kind") == "detail") & F.col("portal").isin(*names)) \
         .withColumn("_text", ex.page_text(F.col("html")))
@@ -188,7 +188,7 @@ def tag_type_and_level(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _card_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     registry = load_registry(spark, base_dir)
-    pages = spread(read_table(spark, base_dir, "stored_pages"))
+    pages = read_table(spark, base_dir, "stored_pages")
     names = [p.name for p in _of_layout(registry, "cards")]
     return pages.where((F.col("kind") == "detail") & F.col("portal").isin(*names))
 
@@ -267,7 +267,7 @@ def page_cycle(stored: DataFrame, pages: DataFrame, registry: list[Portal]) -> D
 def page_cycle_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Portal tables after ingesting the stored pages as one collection cycle."""
     registry = load_registry(spark, base_dir)
-    pages = spread(read_table(spark, base_dir, "stored_pages"))
+    pages = read_table(spark, base_dir, "stored_pages")
     return page_cycle(read_table(spark, base_dir, "portal_rows"), pages, registry)
 
 

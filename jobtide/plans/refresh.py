@@ -15,7 +15,7 @@ from jobtide.plans.merge import MERGE_COLUMNS, Portal, load_registry, merge_cycl
 from jobtide.plans.pages import page_postings
 from jobtide.operators import pages as po
 from jobtide.sources import sinks
-from jobtide.sources.tables import read_table, spread
+from jobtide.sources.tables import read_table
 from jobtide.sources.workspace import new_run_dir
 
 
@@ -65,13 +65,13 @@ def enabled_cycle_rows(spark: SparkSession, base_dir: str, registry: list[Portal
     JSON feed.  Rows carry an arrival order (time, id) for the merge.
     """
     enabled = [p for p in registry if p.enabled]
-    pages = po.gate(spread(read_table(spark, base_dir, "stored_pages")),
+    pages = po.gate(read_table(spark, base_dir, "stored_pages"),
                     {p.name: p.layout for p in registry})
     page_rows = page_postings(pages, [p for p in enabled if p.layout in ("text", "table", "cards")])
     page_rows = page_rows.withColumn("_order", F.struct(F.col("fetched_at").alias("t"),
                                                         F.col("page_id").alias("i")))
     feed_names = [p.name for p in enabled if p.layout == "cards"]
-    feed = fo.good_records(fo.parse_feed(spread(read_table(spark, base_dir, "row_feed"))))
+    feed = fo.good_records(fo.parse_feed(read_table(spark, base_dir, "row_feed")))
     feed = feed.where(F.col("source").isin(*feed_names)).withColumn(
         "_order", F.struct(F.col("received_at").alias("t"), F.col("feed_id").alias("i")))
     cols = [c for c in page_rows.columns if c not in ("page_id", "fetched_at")]

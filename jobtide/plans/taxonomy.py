@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import taxonomy as tax
 from jobtide.operators import classify as cls
-from jobtide.sources.tables import read_table, spread
+from jobtide.sources.tables import read_table
 
 CLASSIFY_INPUT = ("obs_id", "title", "skills", "position", "employment_type")
 
 
 def _raw_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """postings_raw with the classification text (description = skills)."""
-    raw = spread(read_table(spark, base_dir, "postings_raw", CLASSIFY_INPUT))
+    raw = read_table(spark, base_dir, "postings_raw", CLASSIFY_INPUT)
     return raw.withColumn("_tax_text", cls.classification_text(raw, "full", description="skills"))
 
 
@@ -29,18 +29,30 @@ def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
     return tax.classify(_raw_text(spark, base_dir), "_tax_text", "t")
 
 
+def _rows_of_category(spark: SparkSession, base_dir: str, category: str) -> DataFrame:
+    """obs_id, domain_l1, l1_score of the rows classified as ``category``.
+
+    The selection is a generator (zero or one row per input row) rather
+    than a filter: a filter on the classification would be pushed below
+    the projection and evaluate the classifier twice.
+    """
+    t = F.col("t")
+    picked = F.when(t["category_primary"] == F.lit(category),
+                    F.array(F.struct(t["domain_l1"].alias("domain_l1"),
+                                     t["l1_score"].alias("l1_score"))))
+    return _classified(spark, base_dir).select(
+        "obs_id", F.inline(F.coalesce(picked, F.array().cast(
+            "array<struct<domain_l1:string,l1_score:int>>"))))
+
+
 def assign_it_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best IT first-level domain of the IT observations."""
-    return (_classified(spark, base_dir).where(F.col("t.category_primary") == "IT")
-            .select("obs_id", F.col("t.domain_l1").alias("domain_l1"),
-                    F.col("t.l1_score").alias("l1_score")))
+    return _rows_of_category(spark, base_dir, "IT")
 
 
 def assign_non_it_domain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best non-IT first-level domain of the non-IT observations."""
-    return (_classified(spark, base_dir).where(F.col("t.category_primary") == "Non-IT")
-            .select("obs_id", F.col("t.domain_l1").alias("domain_l1"),
-                    F.col("t.l1_score").alias("l1_score")))
+    return _rows_of_category(spark, base_dir, "Non-IT")
 
 
 def assign_subdomains(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +86,7 @@ def flag_it_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ensure_taxonomy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Master rows missing category or L1 get all five labels anew."""
-    df = spread(read_table(spark, base_dir, "master_export"))
+    df = read_table(spark, base_dir, "master_export")
     out = cls.ensure_taxonomy(df)
     return out.select("global_key", "category_primary", "domain_l1", "domain_l2", "domain_l3",
                       "tax_confidence", "replaced")
@@ -86,7 +98,7 @@ def taxonomy_backfill_rows(portal_rows: DataFrame) -> DataFrame:
 
 def taxonomy_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Portal rows with only their missing taxonomy cells filled."""
-    df = taxonomy_backfill_rows(spread(read_table(spark, base_dir, "portal_rows")))
+    df = taxonomy_backfill_rows(read_table(spark, base_dir, "portal_rows"))
     return df.select("source", "job_id", "job_url", "title", "category_primary", "domain_l1",
                      "domain_l2", "domain_l3", "tax_confidence", "changed")
 
@@ -105,4 +117,4 @@ def backfill_counts(filled: DataFrame) -> DataFrame:
 
 def backfill_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of a taxonomy backfill of the stored portal rows."""
-    return backfill_counts(taxonomy_backfill_rows(spread(read_table(spark, base_dir, "portal_rows"))))
+    return backfill_counts(taxonomy_backfill_rows(read_table(spark, base_dir, "portal_rows")))

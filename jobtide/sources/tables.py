@@ -27,12 +27,22 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Configuration tables: a handful of rows, never spread.
+SMALL_TABLES = ("portal_registry",)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """The stored table ``name`` (only ``columns`` when given).
+
+    Data tables are spread over the cores when the files yield fewer
+    splits than cores (see ``spread``); on a cluster-sized input this is
+    a no-op.
+    """
     df = spark.read.parquet(table_path(base_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    return df
+    return df if name in SMALL_TABLES else spread(df)
 
 
 def spread(df: DataFrame) -> DataFrame:

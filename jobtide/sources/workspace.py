@@ -7,7 +7,6 @@ without that setting gets a fresh temporary folder, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,18 +38,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique output folder for one run of ``job``."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def join(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts[:-1]) + "/" + parts[-1] if len(parts) > 1 \
-        else parts[0]
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for a remote URI."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") \
-            else path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
