@@ -83,18 +83,24 @@ def card_ids(html: Column) -> Column:
 
 
 def first_seen(links: DataFrame, part: list[str], key: str, order: list[str],
-               cap: int | Column | None, payload: list[str] = ()) -> DataFrame:
+               cap: int | Column | None, payload: list[str] = (),
+               max_cap: int | None = None) -> DataFrame:
     """Each ``key`` at its first occurrence in ``order`` per ``part``, ranked, capped.
 
     The reduction to one row per key is an aggregate (combined map-side);
     the rank is a row number per ``part`` that Spark limits map-side too
-    (a window group limit), so only the first rows of each partition move.
+    (a window group limit, which needs a literal bound: ``max_cap`` when
+    the cap differs per ``part``), so only the first rows of each
+    partition move.
     """
     extra = [c for c in payload if c not in order]
     first = links.groupBy(*part, key).agg(
         F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in extra])).alias("_f"))
     w = Window.partitionBy(*part).orderBy(*[F.col(f"_f.{c}") for c in order], F.col(key))
     ranked = first.withColumn("rank", F.row_number().over(w))
+    if max_cap is not None:
+        # a literal bound lets Spark keep only the first rows per partition map-side
+        ranked = ranked.where(F.col("rank") <= F.lit(max_cap))
     if cap is not None:
         ranked = ranked.where(F.col("rank") <= (cap if isinstance(cap, Column) else F.lit(cap)))
     return ranked.select(*part, key, *[F.col(f"_f.{c}").alias(c) for c in payload], "rank")

@@ -347,8 +347,10 @@ def highlights(master: DataFrame, days: int | None = 30) -> DataFrame:
     limits = {p: n for p, _c, n in HIGHLIGHT_PANELS} | {"keyword": 15}
     w = Window.partitionBy("panel").orderBy(F.col("count").desc(), F.col("value").asc())
     limit = F.create_map(*[x for p, n in limits.items() for x in (F.lit(p), F.lit(n))])
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(
-        F.col("rank") <= F.element_at(limit, F.col("panel")))
+    # the literal bound lets Spark keep only the top rows of each panel map-side
+    ranked = (counts.withColumn("rank", F.row_number().over(w))
+              .where(F.col("rank") <= F.lit(max(limits.values())))
+              .where(F.col("rank") <= F.element_at(limit, F.col("panel"))))
     return trend.unionByName(ranked.select("panel", "value", "count", "rank"))
 
 

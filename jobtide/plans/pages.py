@@ -58,7 +58,8 @@ def heading_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
                     & ~F.col("href").contains("/employer/") & ~F.col("href").contains("/search"))
              .withColumn("url", F.concat(F.rtrim(F.element_at(base, F.col("portal"))), F.col("href"))))
     return po.first_seen(links, ["portal"], "url", ["fetched_at", "page_no", "pos", "page_id"],
-                         F.element_at(cap, F.col("portal")), ["page_id"])
+                         F.element_at(cap, F.col("portal")), ["page_id"],
+                         max_cap=max((p.row_cap for p in portals), default=None))
 
 
 def harvest_heading_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def detail_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
         & F.coalesce(F.try_parse_url(link, F.lit("PATH")), F.lit("")).rlike(r"-[0-9]+/?$"))
     return po.first_seen(kept.drop("url").withColumnRenamed("link", "url"), ["portal"], "url",
                          ["fetched_at", "page_no", "pos", "page_id"],
-                         F.element_at(cap, F.col("portal")), ["page_id"])
+                         F.element_at(cap, F.col("portal")), ["page_id"],
+                         max_cap=max((p.row_cap for p in portals), default=None))
 
 
 def harvest_detail_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,7 +112,8 @@ def card_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
     keyed = keyed.withColumn("job_url", F.concat(F.rtrim(F.element_at(base, F.col("portal"))),
                                                  F.lit("/jobs/view/"), F.col("job_id"), F.lit("/")))
     return po.first_seen(keyed, ["portal"], "job_id", ["fetched_at", "page_no", "pos", "page_id"],
-                         F.element_at(cap, F.col("portal")), ["job_url", "country"])
+                         F.element_at(cap, F.col("portal")), ["job_url", "country"],
+                         max_cap=max((p.row_cap for p in portals), default=None))
 
 
 def harvest_card_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def sparsity_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
                     "sparse_columns")
 
 
-# -- reference SQL ----------------------------------------------------------
+# -- expected results, stated in SQL ------------------------------------------
 
 PORTAL_COLUMNS = ("source", "job_id", "title", "company", "company_link", "location", "country",
                   "posted_date", "num_applicants", "work_mode", "employment_type", "position",

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL used to state what a job returns.
 
-Several jobs carry a reference query in plain SQL next to their code; the
+Several jobs carry their expected result as plain SQL next to their code; the
 tests run it in DuckDB over the same tables and compare.  These helpers
 spell the shared cleaning and time-parsing rules once, in SQL, written
 independently of the Spark expressions they are compared against.
