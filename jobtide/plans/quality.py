@@ -113,7 +113,7 @@ def _long_sql(table: str, cols, dataset: str, profile: str = "full") -> str:
             miss = q.missing(c, profile)
         parts.append(f"SELECT {dataset} AS dataset, '{c}' AS col, "
                      f"COUNT(*) FILTER (WHERE {miss}) AS m, COUNT(*) AS n FROM {table} "
-                     + ("GROUP BY 1" if dataset == "source" else ""))
+                     + ("GROUP BY 1" if not dataset.startswith("'") else ""))
     return " UNION ALL ".join(parts)
 
 
@@ -157,3 +157,26 @@ SELECT col AS "column", m::BIGINT AS missing_count, {_pct_sql('m', 'n')} AS miss
 FROM ({_MASTER_LONG})
 """
 
+
+
+def master_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completeness of the published master per observation day.
+
+    The audit's one-scan missing counts, grouped by the UTC day of each
+    row's observation time instead of by portal; undated rows form a
+    NULL day.  Shows whether re-crawls fill the master over time.
+    """
+    from jobtide.functions.times import day_of, parse_iso_utc
+    df = read_table(spark, base_dir, "master_export")
+    day = day_of(parse_iso_utc("scraped_at")).cast("string")
+    s = qo.summarize(qo.missing_counts(df, day))
+    return s.select(F.col("dataset").cast("date").alias("day"), "rows", "overall_pct", "core_pct",
+                    "optional_pct", "sparse_columns")
+
+
+MASTER_QUALITY_TREND_SQL = (
+    "SELECT CAST(dataset AS DATE) AS day, rows, overall_pct, core_pct, optional_pct, "
+    "sparse_columns FROM ("
+    + _summary_sql(_long_sql("master_export", MASTER_EXPORT_COLUMNS,
+                             f"CAST(CAST({q.iso_utc('scraped_at')} AS DATE) AS VARCHAR)"))
+    + ")")

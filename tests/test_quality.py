@@ -11,6 +11,7 @@ CASES = [
     (plan.sparsity_comparison, plan.SPARSITY_COMPARISON_SQL),
     (plan.quality_report_write, plan.QUALITY_REPORT_WRITE_SQL),
     (plan.missing_by_column, plan.MISSING_BY_COLUMN_SQL),
+    (plan.master_quality_trend, plan.MASTER_QUALITY_TREND_SQL),
 ]
 
 
