@@ -21,3 +21,17 @@ def test_against_sql(spark, sf01, job, sql):
 def test_against_sql_odd(spark, data_root, job, sql):
     odd = data_root + "/odd"
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_session_time_zone_does_not_matter(spark, sf01):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    want = sorted(plan.daily_jobs_by_source(spark, sf01).collect())
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        got = sorted(plan.daily_jobs_by_source(spark, sf01).collect())
+        times = plan.day_bucket(spark, sf01).where("obs_id < 50").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
+    back = {r.obs_id: r for r in plan.day_bucket(spark, sf01).where("obs_id < 50").collect()}
+    assert all(back[r.obs_id] == r for r in times)
