@@ -12,7 +12,7 @@ from jobtide.functions.times import day_of, parse_iso_utc
 from jobtide.operators import master as mo
 from jobtide.operators import schema as so
 from jobtide.plans import sqltext as q
-from jobtide.plans.merge import load_registry
+from jobtide.operators.portals import load_registry
 from jobtide.sources import sinks
 from jobtide.sources.tables import read_table
 from jobtide.sources.workspace import checkpoint_root, new_run_dir

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import extract as ex
 from jobtide.operators import pages as po
-from jobtide.plans.merge import Portal, load_registry, merge_cycle
+from jobtide.operators.portals import Portal, load_registry
+from jobtide.plans.merge import merge_cycle
 from jobtide.sources.tables import read_table
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from jobtide.operators import classify as cls
 from jobtide.operators import feed as fo
 from jobtide.operators import master as mo
+from jobtide.operators import pages as po
 from jobtide.operators import quality as qo
-from jobtide.plans.merge import MERGE_COLUMNS, Portal, load_registry, merge_cycle
+from jobtide.operators.portals import MERGE_COLUMNS, Portal, load_registry
+from jobtide.plans.merge import merge_cycle
 from jobtide.plans.pages import page_postings
-from jobtide.operators import pages as po
 from jobtide.sources import sinks
 from jobtide.sources.tables import read_table
 from jobtide.sources.workspace import new_run_dir

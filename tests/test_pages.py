@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import pages as po
 from jobtide.plans import pages as plan
-from jobtide.plans.merge import Portal
+from jobtide.operators.portals import Portal
 
 REGISTRY = [
     Portal("textboard", "text", "job_url", None, "https://textboard.example", "Nepal", 4, 300, 5, True),
