@@ -164,7 +164,7 @@ def text_layout_postings(pages: DataFrame, portal: str, default_country: str | N
 OVERVIEW_LABELS = {"category": "category", "position type": "employment_type",
                    "position level": "position", "salary": "salary",
                    "posted date": "posted_date", "city": "city", "education": "education"}
-SPAN_JOINED = ("category", "position type", "education")
+SPAN_JOINED = ("category", "education")
 
 
 def overview(html: Column) -> Column:
