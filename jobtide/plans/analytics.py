@@ -423,14 +423,8 @@ FROM w GROUP BY CAST(ts AS DATE)
 HIGHLIGHTS_PANELS_SQL = _highlights_sql(30)
 
 
-def salary_quantiles_by_domain(spark: SparkSession, base_dir: str,
-                               accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles of monthly NPR salary midpoints per first-level domain.
-
-    One row per advert (its newest observation); quantiles come from
-    Spark's mergeable percentile sketch, so each domain is summarised
-    map-side before the shuffle whatever its size.
-    """
+def _latest_monthly_npr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest observation per advert with a monthly NPR salary: domain, source, time, midpoint."""
     from jobtide.functions import extract as ex
     raw = read_table(spark, base_dir, "postings_raw", KEY_INPUT + ("compensation", "domain_l1"))
     keyed = raw.select(obs.global_key_of_raw().alias("global_key"),
@@ -439,14 +433,40 @@ def salary_quantiles_by_domain(spark: SparkSession, base_dir: str,
                        "compensation", "domain_l1")
     latest = obs.newest_per_key(keyed, "global_key", "scraped_ts",
                                 [F.col("source"), -F.col("obs_id")],
-                                ["compensation", "domain_l1"])
+                                ["compensation", "domain_l1", "source", "scraped_ts"])
     sal = ex.salary(F.col("compensation"))
     pay = latest.select(F.coalesce(nullify("domain_l1", "upsert"), F.lit("Unknown")).alias("domain_l1"),
-                        sal.alias("s"))
+                        "source", "scraped_ts", sal.alias("s"))
     kept = pay.where((F.col("s.currency") == "NPR") & (F.col("s.period") == "month")
                      & F.col("s.sal_min").isNotNull() & F.col("s.sal_max").isNotNull())
-    mid = (F.col("s.sal_min") + F.col("s.sal_max")) / F.lit(2.0)
-    q = F.percentile_approx(mid, [0.25, 0.5, 0.75], accuracy)
-    return kept.groupBy("domain_l1").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "domain_l1", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"))
+    return kept.withColumn("mid", (F.col("s.sal_min") + F.col("s.sal_max")) / F.lit(2.0))
+
+
+def _quartiles(df: DataFrame, keys: list, accuracy: int) -> DataFrame:
+    q = F.percentile_approx(F.col("mid"), [0.25, 0.5, 0.75], accuracy)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        *keys, "n", F.col("_q")[0].alias("p25"),
+        F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
+
+
+def salary_quantiles_by_domain(spark: SparkSession, base_dir: str,
+                               accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of advertised monthly NPR salary midpoints per first-level domain.
+
+    One row per advert (its newest observation); quantiles come from
+    Spark's mergeable percentile sketch, so each domain is summarised
+    map-side before the shuffle whatever its size.
+    """
+    return _quartiles(_latest_monthly_npr(spark, base_dir), ["domain_l1"], accuracy)
+
+
+def salary_by_portal_month(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate monthly NPR salary quartiles per portal and month of last sighting.
+
+    Same salaries as ``salary_quantiles_by_domain`` (newest observation per
+    advert), grouped by portal and the first day of the UTC month of that
+    observation; adverts without a known time are left out.
+    """
+    df = _latest_monthly_npr(spark, base_dir).where(F.col("scraped_ts").isNotNull())
+    df = df.withColumn("month", F.trunc(day_of(F.col("scraped_ts")), "month"))
+    return _quartiles(df, ["source", "month"], accuracy)

@@ -108,3 +108,23 @@ def test_salary_quantiles_rank_bound(spark, sf01):
             lo = values.index(val) + 1
             hi = n - values[::-1].index(val)
             assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
+
+
+def test_salary_by_portal_month_rank_bound(spark, sf01):
+    import math
+    rows = plan._latest_monthly_npr(spark, sf01).where("scraped_ts IS NOT NULL").collect()
+    groups = {}
+    for r in rows:
+        month = r.scraped_ts.date().replace(day=1)
+        groups.setdefault((r.source, month), []).append(r.mid)
+    got = {(r.source, r.month): r for r in plan.salary_by_portal_month(spark, sf01).collect()}
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[k].n == n
+        for qv, val in ((0.25, got[k].p25), (0.5, got[k].p50), (0.75, got[k].p75)):
+            exact = math.ceil(qv * n)
+            lo = values.index(val) + 1
+            hi = n - values[::-1].index(val)
+            assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
