@@ -167,8 +167,8 @@ OVERVIEW_LABELS = {"category": "category", "position type": "employment_type",
 SPAN_JOINED = ("category", "education")
 
 
-def overview(html: Column) -> Column:
-    """struct of overview-table values by normalised label; the last duplicate wins."""
+def overview_entries(html: Column) -> Column:
+    """array<struct(label, value, spans)> of the overview table's rows, in order."""
     table = ex.element_inner(html, "table", cls="overview")
     rows = ex.elements_inner(F.coalesce(table, F.lit("")), "tr")
     cells = F.transform(rows, lambda r: ex.elements_inner(r, "td"))
@@ -179,7 +179,11 @@ def overview(html: Column) -> Column:
         F.array_join(F.filter(F.transform(ex.elements_inner(c[1], "span"),
                                           lambda s: ex.strip_tags(s)),
                               lambda s: s.isNotNull()), ", ").alias("spans")))
-    entries = F.filter(entries, lambda e: e["label"] != "")
+    return F.filter(entries, lambda e: e["label"] != "")
+
+
+def overview_fields(entries: Column) -> Column:
+    """struct of overview values by normalised label; the last duplicate wins."""
     def labelled(label):
         return lambda e: e["label"] == F.lit(label)
 
@@ -193,10 +197,16 @@ def overview(html: Column) -> Column:
     return F.struct(*fields)
 
 
+def with_overview(pages: DataFrame, name: str = "_ov") -> DataFrame:
+    """Add the overview struct, parsing each page's table once."""
+    return (pages.withColumn("_ov_entries", overview_entries(F.col("html")))
+            .withColumn(name, overview_fields(F.col("_ov_entries"))).drop("_ov_entries"))
+
+
 def table_layout_postings(pages: DataFrame, portal: str, default_country: str | None) -> DataFrame:
     """Rows of table-layout detail pages (overview table, meta date, description)."""
     html = F.col("html")
-    df = pages.drop("country").withColumn("_ov", overview(html)).withColumn(
+    df = with_overview(pages.drop("country")).withColumn(
         "_desc", ex.strip_tags(F.coalesce(ex.element_inner(html, r"\w+", cls="job-description"),
                                           F.lit(""))))
     desc = F.coalesce(F.col("_desc"), F.lit(""))

@@ -139,10 +139,10 @@ def pivot_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overview-table values of table-layout detail pages, one row per page."""
     registry = load_registry(spark, base_dir)
     pages = _detail(gated_pages(spark, base_dir, registry), _of_layout(registry, "table"))
-    ov = po.overview(F.col("html"))
-    return pages.select("page_id", *[ov[c].alias(c) for c in
-                                     ("category", "employment_type", "position", "salary",
-                                      "posted_date")])
+    ov = F.col("_ov")
+    return po.with_overview(pages).select("page_id", *[ov[c].alias(c) for c in
+                                                       ("category", "employment_type",
+                                                        "position", "salary", "posted_date")])
 
 
 def extract_page_fields(spark: SparkSession, base_dir: str) -> DataFrame:

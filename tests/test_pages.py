@@ -93,5 +93,5 @@ def test_links(spark):
 
 
 def test_overview_last_label_wins(spark):
-    ov = _pages(spark).where("page_id = 2").select(po.overview(F.col("html")).alias("o")).first().o
+    ov = po.with_overview(_pages(spark).where("page_id = 2"), "o").select("o").first().o
     assert (ov.category, ov.salary, ov.employment_type) == ("Banking, Finance", "20", "Full Time")
