@@ -244,8 +244,11 @@ def card_layout_postings(pages: DataFrame, portal: str) -> DataFrame:
         ex.element_inner(html, r"\w+", cls="topcard-tertiary"), F.lit(""))), F.lit("")))
     badges = F.transform(ex.elements_inner(html, r"\w+", cls="badge"),
                          lambda b: F.coalesce(ex.strip_tags(b), F.lit("")))
-    prefs = ex.badge_prefs(badges)
     org = ex.element_inner(html, "a", cls="topcard-org")
+    # parsed once into columns: array-function results are not shared between
+    # the fields that read them
+    pages = pages.withColumn("_hdr", header).withColumn("_prefs", ex.badge_prefs(badges))
+    header, prefs = F.col("_hdr"), F.col("_prefs")
     df = pages.select("*",
                       ex.strip_tags(ex.element_inner(html, "h1")).alias("title"),
                       ex.strip_tags(F.coalesce(org, F.lit(""))).alias("company"),
@@ -258,6 +261,6 @@ def card_layout_postings(pages: DataFrame, portal: str) -> DataFrame:
                       *[ex.inline_pair(desc, lab).alias(lab.lower()) for lab in ex.INLINE_LABELS],
                       F.nullif(F.regexp_extract(F.col("url"), r"/jobs/view/(\d+)", 1),
                                F.lit("")).alias("job_id"),
-                      F.lit(None).cast("string").alias("skills"))
+                      F.lit(None).cast("string").alias("skills")).drop("_hdr", "_prefs")
     df = _with_taxonomy(df, desc)
     return _finish(df, portal)

@@ -202,19 +202,22 @@ def split_header_line(spark: SparkSession, base_dir: str) -> DataFrame:
     html = F.col("html")
     inner = ex.element_inner(html, r"\w+", cls="topcard-tertiary")
     line = ex.strip_tags(F.coalesce(inner, F.lit("")))
-    h = ex.header_parts(F.coalesce(line, F.lit("")))
-    return _card_pages(spark, base_dir).select(
-        "page_id", h["location"].alias("location"), h["posted_date"].alias("posted_date"),
-        h["num_applicants"].alias("num_applicants"))
+    h = F.col("_h")
+    return (_card_pages(spark, base_dir)
+            .withColumn("_h", ex.header_parts(F.coalesce(line, F.lit(""))))
+            .select("page_id", h["location"].alias("location"),
+                    h["posted_date"].alias("posted_date"),
+                    h["num_applicants"].alias("num_applicants")))
 
 
 def classify_badges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Work mode and employment type of card-layout badges (last match wins)."""
     badges = F.transform(ex.elements_inner(F.col("html"), r"\w+", cls="badge"),
                          lambda b: F.coalesce(ex.strip_tags(b), F.lit("")))
-    p = ex.badge_prefs(badges)
-    return _card_pages(spark, base_dir).select(
-        "page_id", p["work_mode"].alias("work_mode"), p["employment_type"].alias("employment_type"))
+    p = F.col("_p")
+    return (_card_pages(spark, base_dir).withColumn("_p", ex.badge_prefs(badges))
+            .select("page_id", p["work_mode"].alias("work_mode"),
+                    p["employment_type"].alias("employment_type")))
 
 
 def page_postings(pages: DataFrame, registry: list[Portal]) -> DataFrame:
