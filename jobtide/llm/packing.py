@@ -144,4 +144,4 @@ def pack(docs: DataFrame, tokenizer_path: str | None = None, room: int = SEQUENC
     groups = pieces.count() // (GROUP_PIECES // 5 if keep_ids else GROUP_PIECES) + 1
     kinds = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     return (pieces.withColumn("bin", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("bin").applyInPandas(partial(_packed, room=room), f"{kinds}, offset long, sequence_id long"))
+            .groupBy("bin").applyInPandas(lambda rows: _packed(rows, room), f"{kinds}, offset long, sequence_id long"))

@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFra
     distinct = saved(pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
     shards = distinct.count() // SHARD_PIECES + 1
     holders = (distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
-               .applyInPandas(partial(_searched, window=window), "key long, piece binary, holders array<long>"))
+               .applyInPandas(lambda rows: _searched(rows, window), "key long, piece binary, holders array<long>"))
     repeats = F.expr("filter(transform(holders, (h, i) -> if(h < doc_id, at + i, -1L)), s -> s >= 0)")
     starts = (pieces.join(holders, ["key", "piece"]).select("doc_id", repeats.alias("starts")).where("size(starts) > 0")
               .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import mixing, near_documents, packing, repeated_text
+from jobtide.llm import line_quality, mixing, near_documents, packing, repeated_text
+from jobtide.llm.tables import corpus_table
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the quality classifier, taught by the ``labels`` table, does not reject."""
+    scores = line_quality.quality_scores(docs, corpus_table(spark, base_dir, "labels"))
+    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

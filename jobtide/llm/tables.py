@@ -35,7 +35,3 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
-
-def set_apart(column: str, remainder: int = 0, folds: int = 5) -> str:
-    """SQL condition of the held-out fold: crc32 of the id as text, modulo ``folds``."""
-    return f"coalesce(crc32(cast({column} as string)) % {folds} = {remainder}, false)"

@@ -59,11 +59,12 @@ _powers = _Powers()
 class Words:
     """The words of a block of texts: row ``i`` owns ``rows[i]:rows[i + 1]`` of the arrays."""
 
-    data: np.ndarray    # the texts' bytes, joined
-    starts: np.ndarray  # first byte of each word
-    ends: np.ndarray    # one past its last byte
-    rows: np.ndarray    # word offsets per text, one more than texts
-    hashes: np.ndarray  # uint64 per word
+    data: np.ndarray     # the texts' bytes, joined
+    offsets: np.ndarray  # where each text begins, and the end
+    starts: np.ndarray   # first byte of each word
+    ends: np.ndarray     # one past its last byte
+    rows: np.ndarray     # word offsets per text, one more than texts
+    hashes: np.ndarray   # uint64 per word
 
     def text(self, word: int) -> bytes:
         return self.data[self.starts[word]:self.ends[word]].tobytes()
@@ -94,7 +95,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) ->
     total = np.zeros(size + 1, np.uint64)
     np.cumsum(codes, out=total[1:])
     hashes = mixed((total[ends] - total[starts]) * _powers.down[starts])
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
 def blocks(texts: pa.Array, fold_case: bool = False,
