@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.fm_index import FMIndex
-from jobtide.llm.tables import saved
+from jobtide.llm.tables import Steps
 from jobtide.llm.words import blocks, mixed, sequences
 
 WINDOW_WORDS = 13
@@ -159,36 +159,45 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFra
     no part; other columns are ignored; an empty table gives empty results.
     """
     documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    outlines = saved(documents.mapInArrow(
+    steps = Steps(docs.sparkSession)
+    outlines = steps.save(documents.mapInArrow(
         partial(_outlined, window=window), "doc_id long, n_words long, digest binary, anchors array<long>"), "outlines")
-    plain = outlines.select("doc_id", "n_words", "digest")
+    plain = steps.save(outlines.select("doc_id", "n_words", "digest"), "digests")
 
     # Equal texts: only the earliest takes part in the search.
-    texts = saved(outlines.where(f"doc_id is not null and n_words >= {window}").groupBy("digest")
-                  .agg(F.min(F.struct("doc_id", "anchors")).alias("first"))
-                  .select("digest", F.col("first.doc_id").alias("first"), "first.anchors"), "distinct-texts")
-    anchored = texts.select(F.col("first").alias("doc_id"), F.explode("anchors").alias("anchor"))
-    shared = saved(anchored.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-anchors")
-    marked = (anchored.join(shared, "anchor").groupBy("doc_id")
-              .agg(F.collect_list("anchor").alias("anchors"),
-                   F.collect_list(F.when(F.col("texts") > COMMON_TEXTS, F.col("anchor"))).alias("common")))
-    candidates = saved(documents.join(marked, "doc_id"), "texts-with-shared-anchors")
-
-    pieces = saved(candidates.mapInArrow(partial(_cut, window=window), "key long, piece binary, doc_id long, at long"),
-                   "pieces")
-    distinct = saved(pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
+    long_enough = f"doc_id is not null and n_words >= {window}"
+    texts = steps.save(outlines.where(long_enough).groupBy("digest").agg(F.min(F.struct("doc_id", "anchors")).alias("first"))
+                       .select("first.*"), "distinct-texts")
+    steps.drop("outlines")
+    anchored = texts.select("doc_id", F.explode("anchors").alias("anchor"))
+    shared = steps.save(anchored.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-anchors")
+    marked = steps.save(anchored.join(shared, "anchor").groupBy("doc_id")
+                        .agg(F.collect_list("anchor").alias("anchors"),
+                             F.collect_list(F.when(F.col("texts") > COMMON_TEXTS, F.col("anchor"))).alias("common")),
+                        "marked-texts")
+    steps.drop("distinct-texts", "shared-anchors")
+    candidates = steps.save(documents.join(marked, "doc_id"), "texts-with-shared-anchors")
+    steps.drop("marked-texts")
+
+    pieces = steps.save(candidates.mapInArrow(
+        partial(_cut, window=window), "key long, piece binary, doc_id long, at long"), "pieces")
+    distinct = steps.save(pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
     shards = distinct.count() // SHARD_PIECES + 1
     holders = (distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
                .applyInPandas(lambda rows: _searched(rows, window), "key long, piece binary, holders array<long>"))
     repeats = F.expr("filter(transform(holders, (h, i) -> if(h < doc_id, at + i, -1L)), s -> s >= 0)")
-    starts = (pieces.join(holders, ["key", "piece"]).select("doc_id", repeats.alias("starts")).where("size(starts) > 0")
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    reduced = saved(candidates.select("doc_id", "text").join(starts, "doc_id").mapInArrow(
+    starts = steps.save(pieces.join(holders, ["key", "piece"]).select("doc_id", repeats.alias("starts"))
+                        .where("size(starts) > 0").groupBy("doc_id")
+                        .agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
+    steps.drop("pieces", "distinct-pieces")
+    reduced = steps.save(candidates.select("doc_id", "text").join(starts, "doc_id").mapInArrow(
         partial(_reduced, window=window), "doc_id long, n_removed long, digest binary, kept_text string"), "reduced-texts")
+    steps.drop("texts-with-shared-anchors", "repeated-windows")
 
     nothing = F.unhex(F.lit(hashlib.sha256(b"").hexdigest()))
     copy = F.col("first") < F.col("doc_id")
-    summary = (plain.join(texts.select("digest", "first"), "digest", "left").alias("d")
+    firsts = plain.where(long_enough).groupBy("digest").agg(F.min("doc_id").alias("first"))
+    summary = (plain.join(firsts, "digest", "left").alias("d")
                .join(reduced.select("doc_id", "n_removed", F.col("digest").alias("left")).alias("r"), "doc_id", "left")
                .select("doc_id", "n_words",
                        F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
