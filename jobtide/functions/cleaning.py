@@ -134,7 +134,9 @@ def null_placeholders(df, profile: str = "full", keep: tuple[str, ...] = ()):
     """Apply ``nullify`` to every string column of ``df`` in one projection."""
     cols = []
     for f in df.schema.fields:
-        if f.dataType.simpleString() == "string" and f.name not in keep:
+        if profile == "sparsity" and f.name in SPARSITY_COLUMNS:  # matched as stored, untrimmed
+            cols.append(F.when(~F.col(f.name).cast("string").isin("Non", "non", ""), F.col(f.name)).alias(f.name))
+        elif profile != "sparsity" and f.dataType.simpleString() == "string" and f.name not in keep:
             cols.append(nullify(f.name, profile).alias(f.name))
         else:
             cols.append(F.col(f.name))

@@ -230,8 +230,7 @@ def table_layout_postings(pages: DataFrame, portal: str, default_country: str |
                    ex.work_mode(F.concat_ws(" ", desc, F.coalesce(location, F.lit(""))))
                    .alias("work_mode"),
                    ex.trailing_digits(ex.last_segment(F.col("url"))).alias("job_id"))
-    df = _with_taxonomy(df, F.concat_ws(" ", desc, F.coalesce(location, F.lit(""))),
-                        F.col("_ov.category"))
+    df = _with_taxonomy(df, desc, F.col("_ov.category"))
     return _finish(df, portal)
 
 

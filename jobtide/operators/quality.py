@@ -24,7 +24,7 @@ CORE_COLUMNS = ("job_id", "title", "company", "location", "posted_date", "job_ur
 def pct_half_up(missing: Column, total: Column) -> Column:
     """100 * missing / total rounded half-up to 2 decimals; 0 when total is 0."""
     m, n = missing.cast("bigint"), total.cast("bigint")
-    hundredths = F.floor((F.lit(20000) * m + n) / (F.lit(2) * n))
+    hundredths = F.call_function("div", F.lit(20000) * m + n, F.greatest(F.lit(2) * n, F.lit(1)))
     return F.when(n > 0, hundredths.cast("double") / F.lit(100.0)).otherwise(F.lit(0.0))
 
 

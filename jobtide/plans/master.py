@@ -14,7 +14,7 @@ from jobtide.operators import schema as so
 from jobtide.plans import sqltext as q
 from jobtide.operators.portals import load_registry
 from jobtide.sources import sinks
-from jobtide.sources.tables import read_table
+from jobtide.sources.tables import read_if_stored, read_table
 from jobtide.sources.workspace import checkpoint_root, new_run_dir
 
 
@@ -137,11 +137,12 @@ SELECT 'master_export', source, job_id, job_url, title, global_key, NULL FROM ma
 
 
 def scan_portal_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current and legacy portal rows tagged with their registry portal and origin."""
+    """Current and legacy portal rows, as far as stored, tagged with their registry portal and origin."""
     names = [p.name for p in load_registry(spark, base_dir)]
-    frames = [read_table(spark, base_dir, "portal_rows").withColumn("origin", F.lit("current")),
-              read_table(spark, base_dir, "legacy_rows").withColumn("origin", F.lit("legacy"))]
-    out = so.union_by_name(frames)
+    stored = {"current": read_if_stored(spark, base_dir, "portal_rows"),
+              "legacy": read_if_stored(spark, base_dir, "legacy_rows")}
+    out = so.union_by_name([df.withColumn("origin", F.lit(origin)) for origin, df in stored.items() if df is not None])
+    out = out.withColumns({c: F.lit(None).cast("string") for c in ("category_primary", "it_non_it") if c not in out.columns})
     src = F.lower(trimmed("source"))
     portal = F.when(src.isin(*names), src) if names else F.lit(None).cast("string")
     out = out.withColumn("portal", portal)

@@ -97,10 +97,11 @@ def harvest_detail_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return detail_links(pages, _of_layout(registry, "table")).select("url", "page_id", "rank")
 
 
-def card_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
-    """One numeric job id per result card of card-layout listing pages."""
-    base = _portal_map(portals, "base_url")
-    cap = _portal_map(portals, "row_cap")
+CARD_ORDER = ["fetched_at", "page_no", "pos", "page_id"]
+
+
+def result_cards(pages: DataFrame, portals: list[Portal]) -> DataFrame:
+    """Every result card of card-layout listing pages that has a numeric job id."""
     cards = (_listing(pages, portals)
              .select("portal", "page_id", "fetched_at", "page_no", "country",
                      F.posexplode(po.card_ids(F.col("html"))).alias("pos", "card")))
@@ -109,10 +110,16 @@ def card_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
     from_link = F.nullif(F.regexp_extract(F.coalesce(first_link, F.lit("")), r"/jobs/view/(\d+)", 1),
                          F.lit(""))
     job_id = F.when(attr.rlike(r"^[0-9]+$"), attr).otherwise(from_link)
-    keyed = cards.withColumn("job_id", job_id).where(F.col("job_id").isNotNull())
-    keyed = keyed.withColumn("job_url", F.concat(F.rtrim(F.element_at(base, F.col("portal"))),
+    return cards.withColumn("job_id", job_id).where(F.col("job_id").isNotNull())
+
+
+def card_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
+    """One numeric job id per result card of card-layout listing pages, up to the portal's cap."""
+    base = _portal_map(portals, "base_url")
+    cap = _portal_map(portals, "row_cap")
+    keyed = result_cards(pages, portals).withColumn("job_url", F.concat(F.rtrim(F.element_at(base, F.col("portal"))),
                                                  F.lit("/jobs/view/"), F.col("job_id"), F.lit("/")))
-    return po.first_seen(keyed, ["portal"], "job_id", ["fetched_at", "page_no", "pos", "page_id"],
+    return po.first_seen(keyed, ["portal"], "job_id", CARD_ORDER,
                          F.element_at(cap, F.col("portal")), ["job_url", "country"],
                          max_cap=max((p.row_cap for p in portals), default=None))
 
@@ -231,7 +238,8 @@ def page_postings(pages: DataFrame, registry: list[Portal]) -> DataFrame:
             frames.append(po.table_layout_postings(detail, p.name, p.default_country))
         elif p.layout == "cards":
             rows = po.card_layout_postings(detail, p.name)
-            ids = card_links(pages, [p]).select("job_id", F.col("country").alias("_card_country"))
+            first = F.min(F.struct(*CARD_ORDER, "country"))["country"]  # of all cards, beyond any cap on links
+            ids = result_cards(pages, [p]).groupBy("job_id").agg(first.alias("_card_country"))
             rows = (rows.join(ids, "job_id", "left")
                     .withColumn("country", F.coalesce("_card_country", "country"))
                     .drop("_card_country"))

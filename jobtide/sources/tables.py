@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Columns of one observation of an advert, in stored order.
@@ -27,33 +28,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-# Configuration tables: a handful of rows, never spread.
-SMALL_TABLES = ("portal_registry",)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
-    """The stored table ``name`` (only ``columns`` when given).
-
-    Data tables are spread over the cores when the files yield fewer
-    splits than cores (see ``spread``); on a cluster-sized input this is
-    a no-op.
-    """
+    """The stored table ``name`` (only ``columns`` when given)."""
     df = spark.read.parquet(table_path(base_dir, name))
-    if columns is not None:
-        df = df.select(*columns)
-    return df if name in SMALL_TABLES else spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy projection at least one partition per core.
-
-    A scan already split into as many partitions as there are cores is
-    returned unchanged (the usual case on a cluster).  A scan with fewer
-    splits -- one small file, one row group -- is spread round-robin so
-    the projection that follows runs on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df if columns is None else df.select(*columns)
+
+
+def read_if_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """The stored table ``name``, or None where there is none."""
+    try:
+        return read_table(spark, base_dir, name)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
