@@ -10,8 +10,8 @@ Documents with equal sets are one class from the start.  In each bucket every
 class is first compared with the bucket's smallest one, which joins groups of
 copies of any size with one comparison per member.  The classes of a bucket
 that are still apart are then compared with each other, so that no link
-between different texts is lost; a longer signature, one bit per coordinate,
-first rules out those whose overlap is clearly too small.
+between different texts is lost; a bitmap of each set first rules out pairs that
+differ in too many shingles, and never a link.
 """
 
 from __future__ import annotations
@@ -31,9 +31,7 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75  # of shared shingles among all shingles of two documents
 # A pair at the threshold is missed with probability (1 - 0.75^4)^32, about 5 in a million.
 BANDS, BAND_ROWS = 32, 4
-# One-bit coordinates of a sketch.  Two sketches differ in half of (1 - similarity) of them; a pair at the
-# threshold exceeds that by four standard deviations with a probability of 3 in 100,000.
-SKETCH_BITS = 1024
+PARITY_BITS = 2048  # in the bitmap of a set; it tells sets apart well up to about as many shingles
 
 
 def shingle_sets(words: Words) -> Iterator[np.ndarray]:
@@ -46,8 +44,9 @@ def shingle_sets(words: Words) -> Iterator[np.ndarray]:
             yield sequences(words.hashes[first:end], end - first) if end > first else runs[:0]
 
 
-def signature(shingles: np.ndarray, coordinates: int = BANDS * BAND_ROWS) -> np.ndarray:
+def signature(shingles: np.ndarray) -> np.ndarray:
     """Circulant MinHash of a non-empty set of 64-bit shingle hashes."""
+    coordinates = BANDS * BAND_ROWS
     shifts = np.arange(coordinates, dtype=np.uint32)[:, None]
     least = np.full(coordinates, 0xFFFFFFFF, np.uint32)
     scattered = (mixed(shingles) >> np.uint64(32)).astype(np.uint32)
@@ -91,21 +90,27 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "low", "high", "bands"])
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of a set: each bit tells whether an odd number of its shingles fall there."""
+    counts = np.bincount((mixed(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
+def _mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bits = [signature(shingles, SKETCH_BITS) & 1 for _, _, words in blocks(batch.column(1), fold_case=True)
-                for shingles in shingle_sets(words)]
-        sketches = [np.packbits(b.astype(bool)).view(np.int64) for b in bits]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sketches, pa.list_(pa.int64()))], ["id", "sketch"])
+        bitmaps = [parities(shingles) for _, _, words in blocks(batch.column(1), fold_case=True)
+                   for shingles in shingle_sets(words)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bitmaps, pa.list_(pa.int64()))], ["id", "bitmap"])
 
 
 def may_link(least_percent: int) -> str:
-    """SQL condition that the ``sketch`` of x and y leaves a link possible."""
-    apart = 1 - least_percent / 100
-    most = SKETCH_BITS * apart / 2 + 4 * (SKETCH_BITS * apart / 2 * (1 - apart / 2)) ** 0.5
-    differ = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(SKETCH_BITS // 64))
-    return f"{differ} <= {int(most)}"
+    """SQL condition that the bitmaps of x and y leave a link possible.
+
+    Shared shingles cancel out, so two bitmaps differ in at most as many bits
+    as the sets differ in shingles: no link is ever ruled out.
+    """
+    differ = " + ".join(f"bit_count(x.bitmap[{i}] ^ y.bitmap[{i}])" for i in range(PARITY_BITS // 64))
+    return f"({differ}) * {100 + least_percent} <= (x.n_shingles + y.n_shingles) * {100 - least_percent}"
 
 
 def _linked(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa.RecordBatch]:
@@ -167,9 +172,9 @@ def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Data
     apart = (rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low < high").select("bucket"))
     rooted = saved(rooted.join(apart, "bucket"), "open-buckets")
-    sketches = saved(texts.join(rooted.select("id").distinct(), "id").select("id", "text")
-                     .mapInArrow(_sketched, "id long, sketch array<long>"), "sketches")
-    rooted = rooted.join(sketches, "id")
+    bitmaps = saved(texts.join(rooted.select("id").distinct(), "id").select("id", "text")
+                    .mapInArrow(_mapped, "id long, bitmap array<long>"), "shingle-bitmaps")
+    rooted = rooted.join(bitmaps, "id")
     rest = (rooted.alias("x").join(rooted.alias("y"), "bucket")
             .where(f"x.root < y.root and x.id <> x.first and y.id <> y.first and {near_size} and {may_link(least_percent)}")
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())

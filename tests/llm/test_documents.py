@@ -55,6 +55,15 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_documents.near_duplicates(none).count() == 0
 
 
+def test_bitmaps_differ_no_more_than_their_sets():
+    numbers = np.random.default_rng(3)
+    for size in (0, 1, 50, 3000, 20000):
+        shared = numbers.integers(0, 2**63, size, np.uint64)
+        left, right = (np.unique(np.append(shared, numbers.integers(0, 2**63, size // 5 + 1, np.uint64))) for _ in "xy")
+        differ = np.bitwise_count((near_documents.parities(left) ^ near_documents.parities(right)).view(np.uint64)).sum()
+        assert 0 < differ <= len(np.setxor1d(left, right))
+
+
 @pytest.mark.parametrize("common", [1, 2000])
 def test_repeated_windows_match_brute_force(docs, none, monkeypatch, common):
     monkeypatch.setattr(repeated_text, "COMMON_TEXTS", common)
