@@ -62,6 +62,23 @@ def newest_per_key(df: DataFrame, key: str, ts: str, tiebreak: list[Column],
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+def adverts_first_seen_by_week(raw: DataFrame) -> DataFrame:
+    """Adverts first seen in each ISO week, per portal: ``(source, week, new_adverts)``.
+
+    Each global key counts once, in the week (named by its Monday) and for
+    the portal of its earliest dated observation (ties: lower ``obs_id``);
+    keys without a dated observation are left out.
+    """
+    dated = raw.select(
+        global_key_of_raw().alias("global_key"),
+        F.struct(parse_iso_utc("scraped_at").alias("ts"), F.col("obs_id"),
+                 F.lower(nullify("source")).alias("source")).alias("seen"),
+    ).where(F.col("seen.ts").isNotNull())
+    first = dated.groupBy("global_key").agg(F.min("seen").alias("seen"))
+    return (first.groupBy("seen.source", F.trunc(day_of(F.col("seen.ts")), "week").alias("week"))
+            .agg(F.count(F.lit(1)).alias("new_adverts")))
+
+
 def jobs_last_seen_by_day(raw: DataFrame) -> DataFrame:
     """Distinct adverts last seen on each UTC day, per portal.
 

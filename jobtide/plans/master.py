@@ -15,7 +15,7 @@ from jobtide.plans import sqltext as q
 from jobtide.operators.portals import load_registry
 from jobtide.sources import sinks
 from jobtide.sources.tables import read_if_stored, read_table
-from jobtide.sources.workspace import checkpoint_root, new_run_dir
+from jobtide.sources.workspace import checkpoint_root, work_root
 
 
 def master_table(spark: SparkSession, base_dir: str,
@@ -25,8 +25,14 @@ def master_table(spark: SparkSession, base_dir: str,
 
 
 def master_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deduplicated master over all stored portal tables."""
-    return master_table(spark, base_dir)
+    """Deduplicated master over all stored portal tables.
+
+    It is published as headed CSV and day-partitioned Parquet, replacing the
+    copy before it; the published rows are returned.
+    """
+    master = master_table(spark, base_dir)
+    path = master_publish_copy(spark, master, f"{work_root(spark)}/master")
+    return sinks.read_master_parquet(master, path)
 
 
 def master_build_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,8 +71,7 @@ def master_publish_copy(spark: SparkSession, master: DataFrame, root: str) -> st
 def master_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the stored master export and read the CSV copy back."""
     df = read_table(spark, base_dir, "master_export")
-    root = new_run_dir(spark, "master_publish")
-    path = master_publish_copy(spark, df, root)
+    path = master_publish_copy(spark, df, f"{work_root(spark)}/master_publish")
     back = sinks.read_master_csv(spark, f"{path}/csv", df.columns)
     return back.select("global_key", "title", "scraped_at",
                        day_of(parse_iso_utc("scraped_at")).alias("day"))

@@ -29,6 +29,20 @@ FROM r WHERE rn = 1 AND ts IS NOT NULL GROUP BY 1, 2
 """
 
 
+def new_adverts_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adverts first seen per portal and ISO week: how many new ones each portal brings."""
+    return obs.adverts_first_seen_by_week(read_table(spark, base_dir, "postings_raw", KEY_INPUT))
+
+
+NEW_ADVERTS_BY_WEEK_SQL = f"""
+WITH k AS ({q.cleaned_keys('postings_raw')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY global_key ORDER BY ts, obs_id) AS rn
+      FROM k WHERE ts IS NOT NULL)
+SELECT c_source AS source, CAST(date_trunc('week', ts) AS DATE) AS week, COUNT(*)::BIGINT AS new_adverts
+FROM r WHERE rn = 1 GROUP BY 1, 2
+"""
+
+
 def null_placeholders(spark: SparkSession, base_dir: str, profile: str = "full") -> DataFrame:
     """Sentinels of a missing-value profile become NULL in every text cell."""
     from jobtide.functions.cleaning import null_placeholders as np_

@@ -24,15 +24,18 @@ def _audit(spark: SparkSession, base_dir: str, with_master: bool = True,
 
 
 def quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sizes and sparsity of each portal table and the master, least sparse first."""
-    s = qo.summarize(_audit(spark, base_dir))
+    """Sizes and sparsity of each portal table and the master, least sparse first.
+
+    The report tables are written too; the summary is read back from them.
+    """
+    root = write_quality_report(spark, base_dir)
+    s = spark.read.parquet(f"{root}/summary")
     return s.select("dataset", "rows", "columns", "overall_pct", "core_pct", "optional_pct",
                     "sparse_columns").orderBy("overall_pct", "dataset")
 
 
-def quality_report_tables(spark: SparkSession, base_dir: str,
-                          as_of: datetime.datetime | str | None = None):
-    long = _audit(spark, base_dir)
+def quality_report_tables(long: DataFrame, as_of: datetime.datetime | str | None = None):
+    """Summary, missing-by-column and metadata tables of an audit's counts."""
     summary = qo.summarize(long).drop("missing", "cells").withColumn(
         "generated_at", as_of_literal(as_of))
     missing = qo.by_column(long)
@@ -41,11 +44,17 @@ def quality_report_tables(spark: SparkSession, base_dir: str,
     return summary, missing, metadata
 
 
+def write_quality_report(spark: SparkSession, base_dir: str) -> str:
+    """Audit the stored tables once and write the three report tables; returns their folder."""
+    root = new_run_dir(spark, "quality_report")
+    _audit(spark, base_dir).write.parquet(f"{root}/counts")
+    sinks.write_report_tables(*quality_report_tables(spark.read.parquet(f"{root}/counts")), root)
+    return root
+
+
 def quality_report_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write summary, missing-by-column and metadata; return the written column table."""
-    summary, missing, metadata = quality_report_tables(spark, base_dir)
-    root = new_run_dir(spark, "quality_report")
-    sinks.write_report_tables(summary, missing, metadata, root)
+    root = write_quality_report(spark, base_dir)
     back = spark.read.parquet(f"{root}/missing_by_column")
     return back.select("dataset", "column", "missing_count", "missing_pct")
 

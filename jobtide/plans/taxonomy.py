@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import taxonomy as tax
 from jobtide.operators import classify as cls
+from jobtide.sources import sinks
 from jobtide.sources.tables import read_table
+from jobtide.sources.workspace import work_root
 
 CLASSIFY_INPUT = ("obs_id", "title", "skills", "position", "employment_type")
 
@@ -97,8 +99,14 @@ def taxonomy_backfill_rows(portal_rows: DataFrame) -> DataFrame:
 
 
 def taxonomy_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Portal rows with only their missing taxonomy cells filled."""
-    df = taxonomy_backfill_rows(read_table(spark, base_dir, "portal_rows"))
+    """Portal rows with only their missing taxonomy cells filled.
+
+    The filled tables are written as a new snapshot, one folder per portal,
+    with ``changed`` marking the rows touched; the written rows are returned.
+    """
+    filled = taxonomy_backfill_rows(read_table(spark, base_dir, "portal_rows"))
+    df = sinks.replace_table(filled.drop("differing", "_l3_missing_before"),
+                             f"{work_root(spark)}/taxonomy_backfill")
     return df.select("source", "job_id", "job_url", "title", "category_primary", "domain_l1",
                      "domain_l2", "domain_l3", "tax_confidence", "changed")
 

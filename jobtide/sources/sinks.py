@@ -103,6 +103,14 @@ def write_snapshot(df: DataFrame, root: str, snapshot_id: int) -> str:
     return path
 
 
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next snapshot at ``root``, one folder per portal, and read it back."""
+    spark = df.sparkSession
+    path = f"{root}/snapshot={next_snapshot_id(spark, root)}"
+    df.write.mode("overwrite").partitionBy("source").parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def next_snapshot_id(spark: SparkSession, root: str) -> int:
     snaps = complete_snapshots(spark, root)
     return snaps[-1] + 1 if snaps else 0
@@ -125,15 +133,21 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def write_master_copies(df: DataFrame, path: str, ts_col: str = "scraped_at") -> None:
-    """Headed CSV under ``path/csv`` and day-partitioned Parquet under ``path/parquet``."""
+    """Day-partitioned Parquet under ``path/parquet``; headed CSV, taken from it, under ``path/csv``."""
+    (df.withColumn("day", day_of(parse_iso_utc(ts_col)))
+       .write.mode("overwrite").partitionBy("day").parquet(f"{path}/parquet"))
+    df = read_master_parquet(df, path)
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     writer = text.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             writer = writer.option(k, v)
     writer.csv(f"{path}/csv")
-    (df.withColumn("day", day_of(parse_iso_utc(ts_col)))
-       .write.mode("overwrite").partitionBy("day").parquet(f"{path}/parquet"))
+
+
+def read_master_parquet(df: DataFrame, path: str) -> DataFrame:
+    """The rows of ``df`` as the Parquet copy under ``path`` holds them."""
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/parquet").select(df.columns)
 
 
 def read_master_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

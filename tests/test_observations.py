@@ -5,6 +5,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (plan.daily_jobs_by_source, plan.DAILY_JOBS_BY_SOURCE_SQL),
+    (plan.new_adverts_by_week, plan.NEW_ADVERTS_BY_WEEK_SQL),
     (plan.null_placeholders, plan.NULL_PLACEHOLDERS_SQL),
     (plan.global_key, plan.GLOBAL_KEY_SQL),
     (plan.day_bucket, plan.DAY_BUCKET_SQL),
