@@ -17,6 +17,16 @@ TITLE_CASES = [
     ("B2B Sales Manager", "Non-IT", "Sales", "B2B", None, 0.54),
     ("Payroll Officer", "Non-IT", "Finance", "Payroll", None, 0.42),
     ("Private Driver", "Non-IT", "Finance", "Tax", None, 0.42),
+    ("Network Engineer SOC SIEM", "IT", "Security", "SOC", None, 0.66),
+    ("Android Developer Kotlin Java", "IT", "Mobile", "Android", None, 0.61),
+    ("QA Engineer Selenium Cypress", "IT", "QA", "Automation", None, 0.66),
+    ("Laravel PHP Programmer", "IT", "Backend", "PHP", "Laravel", 0.64),
+    ("Jenkins Terraform DevOps", "IT", "DevOps", "IaC", None, 0.66),
+    ("SEO Content Writer", "Non-IT", "Marketing", "SEO", None, 0.54),
+    ("Hotel Front Desk Officer", "Non-IT", "Hospitality", None, None, 0.66),
+    ("School Teacher", "Non-IT", "Education", None, None, 0.54),
+    ("Graphic Designer Photoshop", "Non-IT", "Design", "Graphic", None, 0.78),
+    ("Tax Audit Manager", "Non-IT", "Finance", "Audit", None, 0.54),
     ("Staff Nurse", "Non-IT", "Healthcare", "Nursing", None, 0.42),
 ]
 
