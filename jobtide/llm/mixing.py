@@ -2,12 +2,14 @@
 
 The mix is a row of equal-token slots.  Slot i belongs to the source into
 whose share of the unit interval the i-th van der Corput point falls, so every
-stretch of the mix, long or short, holds the sources in their proportions.
+stretch of the mix, long or short, holds the sources in their proportions.  A
+slot at the edge of a share is divided between the sources that meet there, so
+a source gets its words however small it is beside a slot.
 Each source's documents are shuffled by a hash and laid end to end, and its
-k-th slot takes the k-th block of words, starting again at the front when the
-source is to be repeated.  Everything is DataFrame operations; per-source
-order comes from hash buckets with running offsets, so a source with most of
-the rows is still spread over many tasks.
+slots take them in turn, each as many words as it has room for, starting again
+at the front when the source is to be repeated.  Everything is DataFrame
+operations; per-source order comes from hash buckets with running offsets, so a
+source with most of the rows is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from jobtide.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
-SLOT_BITS = 16  # slots of the schedule: a source's share is exact to one part in 65,536
+SLOT_BITS = 16  # slots of the schedule
 BUCKETS = 1024  # of a source's shuffled order
 
 
@@ -50,22 +52,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
             .select("source", "source_size", F.least("most", F.col("level") * F.col("weight")).alias("target")))
 
 
-def _slots(targets: DataFrame, most: float) -> DataFrame:
-    """(source, block, slots): which slots of the mix take each block of a source."""
-    count = 1 << SLOT_BITS
+def _slots(targets: DataFrame, most: int) -> DataFrame:
+    """(source, block, takes): which slots take which stretch of a source, for each slot-sized block of it.
+
+    A stretch goes from ``low`` to ``high``, in slots from the front of the source.
+    """
     ordered = Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source"))
-    high = F.sum("target").over(ordered) / F.sum("target").over(Window.partitionBy(F.lit(0))) * count
-    shares = (targets.where("target > 0").withColumn("high", F.round(high).cast("long"))
-              .withColumn("low", F.coalesce(F.lag("high").over(ordered), F.lit(0)))
-              .where("high > low"))
+    shares = (targets.withColumn("until", F.try_divide("running", "slot_words"))
+              .withColumn("since", F.coalesce(F.lag("until").over(ordered), F.lit(0.0)))
+              .where("until > since")
+              .select("source", "since", "until", F.expr("source_size / slot_words").alias("lap"),
+                      F.explode(F.expr("sequence(floor(since), ceil(until) - 1)")).alias("point")))
     # The first 2^n van der Corput points are the multiples of 2^-n, each reached at its mirrored bits.
     mirrored = F.conv(F.reverse(F.lpad(F.bin("point"), SLOT_BITS, "0")), 2, 10).cast("int")
-    turn = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    return (shares.select("source", "blocks", F.explode(F.sequence("low", F.col("high") - 1)).alias("point"))
-            .withColumn("slot", mirrored).withColumn("turn", turn)
-            .where(F.col("turn") < F.col("blocks") * most)
-            .groupBy("source", (F.col("turn") % F.col("blocks")).alias("block"))
-            .agg(F.array_sort(F.collect_list("slot")).alias("slots")))
+    in_turn = Window.partitionBy("source").orderBy("slot")
+    return (shares.withColumn("slot", mirrored)
+            .withColumn("end", F.sum(F.expr("least(until, point + 1) - greatest(since, point)")).over(in_turn))
+            .withColumn("begin", F.coalesce(F.lag("end").over(in_turn), F.lit(0.0)))
+            .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
+            .select("source", "slot", "lap", F.expr("begin - turn * lap").alias("low"), F.expr("end - turn * lap").alias("high"))
+            .where("high > 0 and low < lap")
+            .withColumn("block", F.explode(F.expr("sequence(floor(greatest(low, 0)), floor(least(high, lap)))")))
+            .groupBy("source", "block").agg(F.collect_list(F.struct("low", "high", "slot")).alias("takes")))
 
 
 def _shuffled_starts(sizes: DataFrame, seed: int) -> DataFrame:
@@ -90,7 +98,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 
     Columns: doc_id, source, size (words, or the ``size`` expression),
     source_size, target (words the mix wants of its source) and slots (sorted
-    positions; empty: not taken, several: repeated, never over ``most``).
+    positions; empty: not taken, several: repeated, never over ``most``, and
+twice the same where one slot holds the source twice).  Every source gets its
+target to within half a document.
     A null text has size 0, a null source is a source of its own, a document
     without words is never taken, repeated rows count each, other columns are
     ignored, and an empty table gives an empty result.  The same rows give
@@ -99,15 +109,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)) if size is None else size, F.lit(0)).cast("long")
     sizes = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source"), words.alias("size")),
                   "document-sizes")
-    slot = F.sum("target").over(Window.partitionBy(F.lit(0))) / (1 << SLOT_BITS)
-    targets = saved(source_targets(sizes, weights, share, most).withColumn("slot_words", slot)
-                    .withColumn("blocks", F.greatest(F.ceil(F.try_divide("source_size", "slot_words")), F.lit(1))),
-                    "source-targets")
-    middle = F.floor(F.try_divide(F.col("start") + F.col("size") / 2, F.col("slot_words")))
+    running = F.sum("target").over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source")))
+    slot = F.max("running").over(Window.partitionBy(F.lit(0))) / (1 << SLOT_BITS)
+    targets = saved(source_targets(sizes, weights, share, most).withColumn("running", running)
+                    .withColumn("slot_words", slot), "source-targets")
+    middle = F.try_divide(F.col("start") + F.col("size") / 2, F.col("slot_words"))
     placed = (_shuffled_starts(sizes, seed).alias("d")
               .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-              .select("d.*", "source_size", "target", F.least(middle, F.col("blocks") - 1).alias("block")))
+              .select("d.*", "source_size", "target", middle.alias("middle"), F.floor(middle).alias("block")))
+    taken = F.expr("array_sort(transform(filter(takes, t -> t.low <= middle and middle < t.high), t -> t.slot))")
     return (placed.alias("d").join(_slots(targets, most).alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
                                    & (F.col("d.block") == F.col("s.block")) & (F.col("size") > 0), "left")
             .select("doc_id", "d.source", "size", "source_size", "target",
-                    F.coalesce("slots", F.array().cast("array<int>")).alias("slots")))
+                    F.coalesce(taken, F.array().cast("array<int>")).alias("slots")))

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from jobtide.llm import mixing, near_documents, packing, repeated_text, token_counts
@@ -134,3 +135,14 @@ def test_source_mix_meets_its_targets(spark, none):
     assert ((by_source - target).abs() <= 8).all()
     assert again.set_index("doc_id")["slots"].map(list).to_dict() == taken.set_index("doc_id")["slots"].map(list).to_dict()
     assert mixing.mix(none).count() == 0
+
+
+def test_source_mix_takes_tiny_sources_beside_a_huge_one(spark):
+    sizes = [("huge", 3_000_000)] * 400 + [(f"tiny {n}", 10) for n in range(12) for _ in range(20)]
+    rows = [(i, source, size) for i, (source, size) in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long").withColumn("text", F.lit(None).cast("string"))
+    taken = mixing.mix(docs, size=F.col("words")).toPandas()
+    words = (taken["size"] * taken["slots"].map(len)).groupby(taken["source"]).sum()
+    by_source = taken.groupby("source")
+    assert ((words - by_source["target"].first()).abs() <= by_source["size"].max() / 2).all()
+    assert (words.drop("huge") == 400).all()
