@@ -168,6 +168,17 @@ def _scored(batches: Iterator[pa.RecordBatch], field: Field) -> Iterator[pa.Reco
             [batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))], ["doc_id", "score"])
 
 
+def _good(batches: Iterator[pa.RecordBatch], field: Field, threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        scores = np.concatenate([np.zeros(0), *map(field.document_scores, _lines(batch.column("text")))])
+        yield batch.filter(pa.array(scores >= threshold))
+
+
+def good_documents(docs: DataFrame, field: Field, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` scores at least ``threshold``."""
+    return docs.mapInArrow(partial(_good, field=field, threshold=threshold), docs.schema)
+
+
 def fit_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Field:
     """The field fitted on at most ``sample`` documents labelled in ``labels(doc_id, quality)``."""
     rows = (labelled_sample(docs, labels, "quality", sample).select("text", "label")

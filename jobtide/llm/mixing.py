@@ -76,11 +76,10 @@ def _slots(targets: DataFrame, most: int) -> DataFrame:
             .groupBy("source", "block").agg(F.collect_list(F.struct("low", "high", "slot")).alias("takes")))
 
 
-def _shuffled_starts(sizes: DataFrame, seed: int) -> DataFrame:
+def _shuffled_starts(sizes: DataFrame) -> DataFrame:
     """Adds ``start``: words of the same source before each document, in shuffled order."""
     key = ["source", "bucket"]
-    spread = sizes.withColumn("rank", F.xxhash64("doc_id", F.lit(seed))).withColumn(
-        "bucket", F.pmod("rank", F.lit(BUCKETS)))
+    spread = sizes.withColumn("bucket", F.pmod("rank", F.lit(BUCKETS)))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (spread.groupBy(*key).agg(F.sum("size").alias("words"))
                .select(*key, F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset")))
@@ -93,7 +92,7 @@ def _shuffled_starts(sizes: DataFrame, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2, *,
-        size: Column | None = None, seed: int = 7) -> DataFrame:
+        size: Column | None = None, shuffle_by: Column | None = None, seed: int = 7) -> DataFrame:
     """One row per row of ``docs(doc_id, source, text)`` with the slots of the mix that take it.
 
     Columns: doc_id, source, size (words, or the ``size`` expression),
@@ -103,18 +102,21 @@ twice the same where one slot holds the source twice).  Every source gets its
 target to within half a document.
     A null text has size 0, a null source is a source of its own, a document
     without words is never taken, repeated rows count each, other columns are
-    ignored, and an empty table gives an empty result.  The same rows give
-    the same mix in any order or partitioning.
+    ignored, and an empty table gives an empty result.  Documents are shuffled
+    by a hash of doc_id, or of ``shuffle_by``, so the same rows give the same
+    mix in any order or partitioning.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)) if size is None else size, F.lit(0)).cast("long")
-    sizes = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source"), words.alias("size")),
+    doc_id = F.col("doc_id").cast("long")
+    rank = F.xxhash64(doc_id if shuffle_by is None else shuffle_by, F.lit(seed))
+    sizes = saved(docs.select(doc_id.alias("doc_id"), F.col("source"), words.alias("size"), rank.alias("rank")),
                   "document-sizes")
     running = F.sum("target").over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source")))
     slot = F.max("running").over(Window.partitionBy(F.lit(0))) / (1 << SLOT_BITS)
     targets = saved(source_targets(sizes, weights, share, most).withColumn("running", running)
                     .withColumn("slot_words", slot), "source-targets")
     middle = F.try_divide(F.col("start") + F.col("size") / 2, F.col("slot_words"))
-    placed = (_shuffled_starts(sizes, seed).alias("d")
+    placed = (_shuffled_starts(sizes).alias("d")
               .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
               .select("d.*", "source_size", "target", middle.alias("middle"), F.floor(middle).alias("block")))
     taken = F.expr("array_sort(transform(filter(takes, t -> t.low <= middle and middle < t.high), t -> t.slot))")

@@ -1,7 +1,9 @@
 """Steps of the corpus pipeline, each ``stage(spark, docs, base_dir) -> DataFrame``.
 
 ``docs`` is what the step before kept, with the columns of the documents
-table; every step but the last returns those columns.
+table.  The first step adds ``row_id``, which tells rows apart also where
+doc_id is null or repeated; later steps need it, and every step but the last
+returns all these columns.
 """
 
 from __future__ import annotations
@@ -13,10 +15,24 @@ from jobtide.llm import line_quality, mixing, near_documents, packing, repeated_
 from jobtide.llm.tables import corpus_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``row_id``, unique and rising with doc_id; rows without id come last.
+
+    It holds still only once the result is written.
+    """
+    return (docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text", "source"))
+            .withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The rows for an operator that tells documents apart by doc_id."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier, taught by the ``labels`` table, does not reject."""
-    scores = line_quality.quality_scores(docs, corpus_table(spark, base_dir, "labels"))
-    return docs.join(scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti")
+    field = line_quality.fit_on(docs, corpus_table(spark, base_dir, "labels"))
+    return line_quality.good_documents(_numbered(docs), field)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,9 +55,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them: once, repeated or not at all."""
-    taken = (mixing.mix(docs).where("size(slots) > 0")
-             .select("doc_id", F.explode("slots").alias("slot")).drop("slot"))
-    return docs.join(taken, "doc_id").select(docs.columns)
+    hashed = docs.withColumn("hashed", F.xxhash64("doc_id", "text"))  # row_id may differ between runs
+    taken = (mixing.mix(_by_row(hashed), shuffle_by=F.col("hashed")).where("size(slots) > 0")
+             .select(F.col("doc_id").alias("row_id"), F.explode("slots").alias("slot")).drop("slot"))
+    return docs.join(taken, "row_id").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
