@@ -37,16 +37,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    dropped = near_documents.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = near_documents.near_duplicates(_by_row(docs)).where("not kept").select(F.col("doc_id").alias("row_id"))
+    return docs.join(dropped, "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those left without a word go."""
-    summary, changed = repeated_text.remove_repeats(docs)
-    gone = summary.where("n_removed = n_words and n_words > 0").select("doc_id")
+    summary, changed = repeated_text.remove_repeats(_by_row(docs))
+    gone = summary.where("n_removed = n_words and n_words > 0").select(F.col("doc_id").alias("row_id"))
     text = F.coalesce("kept_text", "text")
-    return (docs.join(gone, "doc_id", "left_anti").join(changed, "doc_id", "left")
+    return (docs.join(gone, "row_id", "left_anti").join(changed.withColumnRenamed("doc_id", "row_id"), "row_id", "left")
             .withColumn("text", text)
             .withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars"))
                         .otherwise(F.char_length("text").cast("long")))

@@ -48,3 +48,11 @@ def test_mix_takes_rows_without_id_and_counts_repeated_rows_each(spark, good):
     assert all(n <= mixed[text] <= 2 * n for text, n in rows.items())
     words = sum(n * len(text.split()) for text, n in rows.items())
     assert abs(sum(n * len(text.split()) for text, n in mixed.items()) - 1.5 * words) <= 30
+
+
+def test_one_of_repeated_rows_stays_and_is_not_multiplied(spark, good):
+    distinct = saved(stages.drop_near_duplicates(spark, good, ""), "distinct")
+    assert _texts(distinct) == Counter([*GOOD, *NO_ID, BORROWED])
+    cut = stages.cut_repeated_passages(spark, distinct, "")
+    assert _texts(cut) == Counter([*GOOD, *NO_ID, " ".join(OWN.split())])
+    assert cut.columns == good.columns
