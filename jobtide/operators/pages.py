@@ -237,8 +237,8 @@ def table_layout_postings(pages: DataFrame, portal: str, default_country: str |
 def card_layout_postings(pages: DataFrame, portal: str) -> DataFrame:
     """Rows of card-layout detail pages (header line, badges, inline pairs)."""
     html = F.col("html")
-    desc = F.coalesce(ex.strip_tags(F.coalesce(
-        ex.element_inner(html, r"\w+", cls="description"), F.lit(""))), F.lit(""))
+    desc_html = ex.element_inner(html, r"\w+", cls="description")
+    desc = F.coalesce(ex.strip_tags(F.coalesce(desc_html, F.lit(""))), F.lit(""))
     header = ex.header_parts(F.coalesce(ex.strip_tags(F.coalesce(
         ex.element_inner(html, r"\w+", cls="topcard-tertiary"), F.lit(""))), F.lit("")))
     badges = F.transform(ex.elements_inner(html, r"\w+", cls="badge"),
@@ -246,7 +246,8 @@ def card_layout_postings(pages: DataFrame, portal: str) -> DataFrame:
     org = ex.element_inner(html, "a", cls="topcard-org")
     # parsed once into columns: array-function results are not shared between
     # the fields that read them
-    pages = pages.withColumn("_hdr", header).withColumn("_prefs", ex.badge_prefs(badges))
+    pages = pages.withColumns({"_hdr": header, "_prefs": ex.badge_prefs(badges),
+                               "skills": ex.card_skills(html, desc_html)})
     header, prefs = F.col("_hdr"), F.col("_prefs")
     df = pages.select("*",
                       ex.strip_tags(ex.element_inner(html, "h1")).alias("title"),
@@ -259,7 +260,6 @@ def card_layout_postings(pages: DataFrame, portal: str) -> DataFrame:
                       prefs["employment_type"].alias("employment_type"),
                       *[ex.inline_pair(desc, lab).alias(lab.lower()) for lab in ex.INLINE_LABELS],
                       F.nullif(F.regexp_extract(F.col("url"), r"/jobs/view/(\d+)", 1),
-                               F.lit("")).alias("job_id"),
-                      F.lit(None).cast("string").alias("skills")).drop("_hdr", "_prefs")
+                               F.lit("")).alias("job_id")).drop("_hdr", "_prefs")
     df = _with_taxonomy(df, desc)
     return _finish(df, portal)

@@ -9,7 +9,9 @@ from jobtide.functions import extract as ex
 from jobtide.operators import pages as po
 from jobtide.operators.portals import Portal, load_registry
 from jobtide.plans.merge import merge_cycle
+from jobtide.sources import sinks
 from jobtide.sources.tables import read_table
+from jobtide.sources.workspace import work_root
 
 
 def _layouts(registry: list[Portal]) -> dict[str, str]:
@@ -48,17 +50,21 @@ def _portal_map(portals: list[Portal], attr: str):
     return F.create_map(*[x for p in portals for x in (F.lit(p.name), F.lit(getattr(p, attr)))])
 
 
-def heading_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
-    """Job links under h3 headings of text-layout listing pages, made absolute."""
+def found_heading_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
+    """Every job link under h3 headings of text-layout listing pages, made absolute."""
     base = _portal_map(portals, "base_url")
-    cap = _portal_map(portals, "row_cap")
-    links = (_listing(pages, portals)
+    return (_listing(pages, portals)
              .select("portal", "page_id", "fetched_at", "page_no",
                      F.posexplode(po.heading_links(F.col("html"))).alias("pos", "href"))
              .where(F.col("href").startswith("/") & ~F.col("href").startswith("//")
                     & ~F.col("href").contains("/employer/") & ~F.col("href").contains("/search"))
              .withColumn("url", F.concat(F.rtrim(F.element_at(base, F.col("portal"))), F.col("href"))))
-    return po.first_seen(links, ["portal"], "url", ["fetched_at", "page_no", "pos", "page_id"],
+
+
+def heading_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
+    """Job links under h3 headings at their first occurrence, up to the portal's cap."""
+    cap = _portal_map(portals, "row_cap")
+    return po.first_seen(found_heading_links(pages, portals), ["portal"], "url", ["fetched_at", "page_no", "pos", "page_id"],
                          F.element_at(cap, F.col("portal")), ["page_id"],
                          max_cap=max((p.row_cap for p in portals), default=None))
 
@@ -70,11 +76,10 @@ def harvest_heading_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return heading_links(pages, _of_layout(registry, "text")).select("url", "page_id", "rank")
 
 
-def detail_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
-    """Same-host HTTPS job links ending in -digits of table-layout listing pages."""
+def found_detail_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
+    """Every same-host HTTPS job link ending in -digits of table-layout listing pages."""
     host = F.create_map(*[x for p in portals
                           for x in (F.lit(p.name), F.try_parse_url(F.lit(p.base_url), F.lit("HOST")))])
-    cap = _portal_map(portals, "row_cap")
     raw = (_listing(pages, portals)
            .select("portal", "page_id", "fetched_at", "page_no", "url",
                    F.posexplode(ex.hrefs(F.col("html"))).alias("pos", "href")))
@@ -84,7 +89,13 @@ def detail_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
         (F.lower(F.try_parse_url(link, F.lit("PROTOCOL"))) == "https")
         & (F.try_parse_url(link, F.lit("HOST")) == F.element_at(host, F.col("portal")))
         & F.coalesce(F.try_parse_url(link, F.lit("PATH")), F.lit("")).rlike(r"-[0-9]+/?$"))
-    return po.first_seen(kept.drop("url").withColumnRenamed("link", "url"), ["portal"], "url",
+    return kept.drop("url").withColumnRenamed("link", "url")
+
+
+def detail_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
+    """Job links of table-layout listing pages at their first occurrence, up to the portal's cap."""
+    cap = _portal_map(portals, "row_cap")
+    return po.first_seen(found_detail_links(pages, portals), ["portal"], "url",
                          ["fetched_at", "page_no", "pos", "page_id"],
                          F.element_at(cap, F.col("portal")), ["page_id"],
                          max_cap=max((p.row_cap for p in portals), default=None))
@@ -113,13 +124,17 @@ def result_cards(pages: DataFrame, portals: list[Portal]) -> DataFrame:
     return cards.withColumn("job_id", job_id).where(F.col("job_id").isNotNull())
 
 
+def found_card_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
+    """Every result card with the canonical URL of its advert."""
+    base = _portal_map(portals, "base_url")
+    return result_cards(pages, portals).withColumn("job_url", F.concat(F.rtrim(F.element_at(base, F.col("portal"))),
+                                                   F.lit("/jobs/view/"), F.col("job_id"), F.lit("/")))
+
+
 def card_links(pages: DataFrame, portals: list[Portal]) -> DataFrame:
     """One numeric job id per result card of card-layout listing pages, up to the portal's cap."""
-    base = _portal_map(portals, "base_url")
     cap = _portal_map(portals, "row_cap")
-    keyed = result_cards(pages, portals).withColumn("job_url", F.concat(F.rtrim(F.element_at(base, F.col("portal"))),
-                                                 F.lit("/jobs/view/"), F.col("job_id"), F.lit("/")))
-    return po.first_seen(keyed, ["portal"], "job_id", CARD_ORDER,
+    return po.first_seen(found_card_links(pages, portals), ["portal"], "job_id", CARD_ORDER,
                          F.element_at(cap, F.col("portal")), ["job_url", "country"],
                          max_cap=max((p.row_cap for p in portals), default=None))
 
@@ -271,6 +286,28 @@ def postings_from_card_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return _layout_rows(spark, base_dir, "cards")
 
 
+def cycle_links(pages: DataFrame, registry: list[Portal]) -> DataFrame:
+    """Every job link on the listing pages of a cycle, at its first occurrence per portal, without a cap."""
+    none = F.lit(None).cast("string")
+    finders = {"text": lambda ps: found_heading_links(pages, ps).withColumns({"job_url": F.col("url"), "country": none}),
+               "table": lambda ps: found_detail_links(pages, ps).withColumns({"job_url": F.col("url"), "country": none}),
+               "cards": lambda ps: found_card_links(pages, ps)}
+    first = F.min(F.struct(*CARD_ORDER, "country")).alias("first")
+    links = pages.sparkSession.createDataFrame(
+        [], "source string, job_url string, page_id long, fetched_at timestamp_ntz, country string")
+    for layout, find in finders.items():
+        if portals := _of_layout(registry, layout):
+            links = links.unionByName(find(portals).groupBy(F.col("portal").alias("source"), "job_url").agg(first)
+                                      .select("source", "job_url", "first.page_id", "first.fetched_at", "first.country"))
+    return links
+
+
+def write_cycle_links(pages: DataFrame, registry: list[Portal], job: str) -> DataFrame:
+    """Write the links of the enabled portals as the next snapshot of the job's ``links`` table."""
+    links = cycle_links(po.gate(pages, _layouts(registry)), [p for p in registry if p.enabled])
+    return sinks.replace_table(links, f"{work_root(pages.sparkSession)}/{job}/links")
+
+
 def page_cycle(stored: DataFrame, pages: DataFrame, registry: list[Portal]) -> DataFrame:
     """Gate, parse and merge one cycle of stored pages into the portal tables."""
     enabled = [p for p in registry if p.enabled]
@@ -280,9 +317,13 @@ def page_cycle(stored: DataFrame, pages: DataFrame, registry: list[Portal]) -> D
 
 
 def page_cycle_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Portal tables after ingesting the stored pages as one collection cycle."""
+    """Portal tables after ingesting the stored pages as one collection cycle.
+
+    The job links of the listing pages are written beside, one folder per portal.
+    """
     registry = load_registry(spark, base_dir)
     pages = read_table(spark, base_dir, "stored_pages")
+    write_cycle_links(pages, registry, "page_cycle_ingest")
     return page_cycle(read_table(spark, base_dir, "portal_rows"), pages, registry)
 
 

@@ -14,7 +14,7 @@ from jobtide.operators import pages as po
 from jobtide.operators import quality as qo
 from jobtide.operators.portals import MERGE_COLUMNS, Portal, load_registry
 from jobtide.plans.merge import merge_cycle
-from jobtide.plans.pages import page_postings
+from jobtide.plans.pages import page_postings, write_cycle_links
 from jobtide.sources import sinks
 from jobtide.sources.tables import read_table
 from jobtide.sources.workspace import new_run_dir
@@ -80,8 +80,9 @@ def enabled_cycle_rows(spark: SparkSession, base_dir: str, registry: list[Portal
 
 
 def run_enabled_portals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run one collection cycle for every enabled portal and merge the results."""
+    """Run one collection cycle for every enabled portal, write its job links and merge the results."""
     registry = load_registry(spark, base_dir)
+    write_cycle_links(read_table(spark, base_dir, "stored_pages"), registry, "run_enabled_portals")
     rows = enabled_cycle_rows(spark, base_dir, registry)
     return merge_cycle(read_table(spark, base_dir, "portal_rows"), rows, registry,
                        order=F.col("_order"))

@@ -13,6 +13,8 @@ REGISTRY = [
     Portal("gridboard", "table", "job_url", None, "https://gridboard.example", "Nepal", 4, 300, 5, True),
     Portal("cardnet", "cards", "job_id", None, "https://cardnet.example", None, 4, 300, 5, True),
 ]
+SCHEMA = ("page_id long, portal string, kind string, page_no int, url string, html string, "
+          "country string, fetched_at timestamp_ntz")
 T0 = datetime.datetime(2026, 3, 1, 10, 0, 0)
 
 TEXT_DETAIL = ("<html><head><title>Chef</title><script>var x='Full Time';</script></head><body>"
@@ -52,9 +54,7 @@ def _pages(spark):
         (9, "gridboard", "detail", None, "https://gridboard.example/jobs/z-3",
          "<title>Attention Required! | Cloudflare</title>", None, T0),
     ]
-    schema = ("page_id long, portal string, kind string, page_no int, url string, html string, "
-              "country string, fetched_at timestamp_ntz")
-    return po.gate(spark.createDataFrame(rows, schema), {p.name: p.layout for p in REGISTRY})
+    return po.gate(spark.createDataFrame(rows, SCHEMA), {p.name: p.layout for p in REGISTRY})
 
 
 def test_gate(spark):
@@ -95,3 +95,24 @@ def test_links(spark):
 def test_overview_last_label_wins(spark):
     ov = po.with_overview(_pages(spark).where("page_id = 2"), "o").select("o").first().o
     assert (ov.category, ov.salary, ov.employment_type) == ("Banking, Finance", "20", "Full Time")
+
+
+def test_card_skills_are_read_and_classified(spark):
+    lists = ["We hire.\nSkills Required\nPython\nSQL\nPython\nEducation\nBachelor",
+             "We hire.\nKey skills: Python • Power BI Benefits: lunch\nSenior Level", "We hire."]
+    pages = [f'<h1>Analyst</h1><div class="description">{x}</div>' for x in lists]
+    pages.append('<h3 class="js-skills-header">Skills</h3><p>Go, <b>Rust</b></p>' + pages[0])
+    rows = [(i, "cardnet", "detail", None, f"https://cardnet.example/jobs/view/{i}/", x, None, T0) for i, x in enumerate(pages)]
+    found = po.card_layout_postings(spark.createDataFrame(rows, SCHEMA), "cardnet").orderBy("page_id").collect()
+    assert [r.skills for r in found] == ["Python, SQL", "Python, Power BI", None, "Go, Rust"]
+
+
+def test_cycle_links_of_every_layout_have_no_cap(spark):
+    html = "".join(f'<a href="/jobs/clerk-{n}#top">x</a>' for n in range(400))
+    grid = spark.createDataFrame([(10, "gridboard", "listing", 1, "https://gridboard.example/jobs", html, None, T0)], SCHEMA)
+    pages = _pages(spark).unionByName(po.gate(grid, {p.name: p.layout for p in REGISTRY}))
+    links = plan.cycle_links(pages, REGISTRY).collect()
+    assert {r.job_url for r in links if r.source == "gridboard"} == {f"https://gridboard.example/jobs/clerk-{n}" for n in range(400)}
+    assert sorted((r.job_url, r.page_id, r.country) for r in links if r.source != "gridboard") == [
+        ("https://cardnet.example/jobs/view/77/", 5, "Canada"), ("https://cardnet.example/jobs/view/88/", 5, "Canada"),
+        ("https://textboard.example/job/a-1", 4, None), ("https://textboard.example/job/b-2", 4, None)]
