@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import (line_quality, mixing, near_documents, near_vectors, nearest, packing, repeated_text,
+from jobtide.llm import (filter_audit, line_quality, mixing, near_documents, near_vectors, nearest, packing, repeated_text,
                          token_counts, toxicity, url_rules)
 from jobtide.llm.tables import corpus_table
 
@@ -55,6 +55,11 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return url_rules.judge(corpus_table(spark, base_dir, "pages"))
 
 
+def filter_audit_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per language."""
+    return filter_audit.audit(corpus_table(spark, base_dir, "documents"), corpus_table(spark, base_dir, "labels"))
+
+
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of the sources, weighted 5, 2, 1 in turn, takes of every document."""
     return (mixing.mix(corpus_table(spark, base_dir, "documents"))
