@@ -29,6 +29,7 @@ CAPACITY = 160   # features of a filter
 SPREADS = 2      # standard deviations of chance that shared bits must exceed
 LEVELS = 256     # of entropy, the last one for windows of a single byte value
 BLOCK_BYTES = 1 << 18
+SLICE_ROWS = 256  # rows whose texts are copied at a time
 
 _GAP = max(WINDOW, REACH)
 _counts = np.arange(WINDOW + 1)
@@ -168,12 +169,14 @@ def with_fingerprints(rows: DataFrame, names: dict[str, str], ranks: list[int],
     texts, rank = list(names), np.array(ranks)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [column.cast(pa.large_string()).fill_null("") for column in batch.columns[len(keep):]]
-            distinct = pa.concat_arrays(columns).dictionary_encode()  # equal texts are read once
-            made = _fingerprints(distinct.dictionary, rank).take(distinct.indices).cast(pa.binary())
-            parts = [made[i * len(batch):(i + 1) * len(batch)] for i in range(len(columns))]
-            yield pa.record_batch(batch.columns[:len(keep)] + parts, names=[*keep, *names.values()])
+        for whole in batches:
+            for first in range(0, len(whole), SLICE_ROWS):
+                batch = whole.slice(first, SLICE_ROWS)
+                columns = [column.cast(pa.large_string()).fill_null("") for column in batch.columns[len(keep):]]
+                distinct = pa.concat_arrays(columns).dictionary_encode()  # equal texts are read once
+                made = _fingerprints(distinct.dictionary, rank).take(distinct.indices).cast(pa.binary())
+                parts = [made[i * len(batch):(i + 1) * len(batch)] for i in range(len(columns))]
+                yield pa.record_batch(batch.columns[:len(keep)] + parts, names=[*keep, *names.values()])
 
     kept = rows.select(*keep)
     schema = kept.schema
