@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions import taxonomy as tax
-from jobtide.functions.cleaning import is_missing, nullify
+from jobtide.functions.cleaning import is_missing, nullify, trimmed
 from jobtide.sources.tables import TAXONOMY_COLUMNS
 
 
@@ -74,8 +74,8 @@ def backfill_taxonomy(df: DataFrame) -> DataFrame:
     profile).  Inputs: title, skills, position, employment_type, industry
     = category_primary and description = skills.  Only missing cells are
     written; a new L2 or L3 that is NULL becomes ``Other``.  Adds
-    ``changed`` (a cell was filled) and ``differing`` (a recomputed label
-    differs from the stored text).
+    ``changed`` (a cell was filled), ``differing`` (a recomputed label is not
+    what was stored) and ``conflicting`` (it contradicts a present cell).
     """
     for c in TAXONOMY_COLUMNS:
         if c not in df.columns:
@@ -102,13 +102,17 @@ def backfill_taxonomy(df: DataFrame) -> DataFrame:
         "domain_l3": F.coalesce(F.col("_new.domain_l3"), F.lit("Other")),
         "tax_confidence": F.col("_new.tax_confidence").cast("string"),
     }
-    differing = F.lit(False)
+    conflicting = F.lit(False)
     for c in TAXONOMY_COLUMNS:
-        stored = F.coalesce(F.btrim(F.col(c).cast("string")), F.lit(""))
-        differing = differing | (stored != new[c])
+        stored = trimmed(F.col(c).cast("string"))
+        same = stored == new[c]
+        if c == "tax_confidence":
+            same = F.coalesce(stored.try_cast("double") == new[c].cast("double"), F.lit(False))
+        conflicting = conflicting | (~miss[c] & ~same)
     out = staged.withColumns({
         "changed": F.col("_needs"),
-        "differing": F.col("_needs") & differing,
+        "differing": F.col("_needs"),  # a missing cell differs from any label
+        "conflicting": F.col("_needs") & conflicting,
         "_l3_missing_before": miss["domain_l3"],
     })
     out = out.withColumns({c: F.when(F.col("_needs") & miss[c], new[c]).otherwise(F.col(c))

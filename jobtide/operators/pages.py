@@ -1,12 +1,10 @@
 """Stored HTML pages -> links and posting rows.
 
-Pages are parsed with Spark's regular-expression and array functions:
-the markup of each portal is regular enough (headings, class-tagged
-elements, an overview table) that no DOM is needed, and keeping the
-parsing in the JVM keeps Python off the executors.  Per-page work is a
-projection; the only shuffles are the first-occurrence reduction of
-harvested links (one row per link, combined map-side) and the final
-merge into the portal tables.
+Detail pages are parsed once each into their elements; fields are then read
+with Spark's array and regular-expression functions.  Listing pages only need
+patterns.  Per-page work is a projection; the only shuffles are the
+first-occurrence reduction of harvested links (one row per link, combined
+map-side) and the final merge into the portal tables.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions import elements as el
 from jobtide.functions import extract as ex
 from jobtide.functions import taxonomy as tax
 from jobtide.functions.cleaning import collapse_ws
@@ -61,17 +60,30 @@ def heading_links(html: Column) -> Column:
     return F.flatten(F.transform(ex.elements_inner(html, "h3"), lambda h: ex.hrefs(h)))
 
 
+def _without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path taken."""
+    parts = r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)/([^?#]*)(.*)$"
+    steps = F.split(F.regexp_extract(url, parts, 2), "/")
+    up, last = F.lit(".."), F.try_element_at(steps, F.lit(-1))
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda path, step: (
+        F.when(step == up, F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0))))
+        .when(step == ".", path).otherwise(F.array_append(path, step))))
+    folder = F.when(last.isin(".", "..") & (F.size(taken) > 0), "/").otherwise("")
+    plain = F.concat(F.regexp_extract(url, parts, 1), F.lit("/"), F.array_join(taken, "/"), folder, F.regexp_extract(url, parts, 3))
+    return F.when(url.rlike(r"^[^?#]*/\.\.?(/|$|[?#])"), plain).otherwise(url)
+
+
 def resolve(href: Column, page_url: Column) -> Column:
-    """``href`` resolved against the page URL (no dot-segment handling)."""
+    """``href`` as an absolute URL, seen from the page at ``page_url``."""
     scheme = F.regexp_extract(page_url, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
     origin = F.regexp_extract(page_url, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
     base_dir = F.regexp_extract(page_url, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^?#]*/)", 1)
-    return (F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), href)
-            .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-            .when(href.startswith("/"), F.concat(origin, href))
-            .when(href.startswith("#") | (href == ""), page_url)
-            .otherwise(F.concat(F.when(base_dir == "", F.concat(origin, F.lit("/")))
-                                .otherwise(base_dir), href)))
+    return _without_dots(
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), href)
+        .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
+        .when(href.startswith("/"), F.concat(origin, href))
+        .when(href.startswith("#") | (href == ""), page_url)
+        .otherwise(F.concat(F.when(base_dir == "", F.concat(origin, F.lit("/"))).otherwise(base_dir), href)))
 
 
 def card_ids(html: Column) -> Column:
@@ -137,26 +149,50 @@ def _finish(df: DataFrame, portal: str) -> DataFrame:
     return df.select("page_id", "fetched_at", *cols)
 
 
+def with_company(pages: DataFrame, layout: str) -> DataFrame:
+    """Add company and company_link: the employer's name and profile, from the places a layout has for them.
+
+    ``page`` is the parsed page.  A link that names no one still gives the address.
+    """
+    page = F.col("page")
+    if layout == "text":
+        heading = el.element(page, "h1")
+        beside = el.first(F.filter(el.elements(page, "p"), lambda p: (
+            (p["at"] == heading["at"] + heading["inside"] + 1) & (p["parent"] == heading["parent"]))))
+        link = el.first(el.links(page, "/employer/"))
+        name, address = F.coalesce(el.text_of(page, link), el.text_of(page, beside)), link["href"]
+    elif layout == "table":
+        infos = el.elements(page, cls="company-info")
+        titles = F.flatten(F.transform(infos, lambda info: el.elements(page, cls="company-title", within=info)))
+        own = el.first(F.filter(F.transform(titles, lambda title: el.text_of(page, title)), lambda name: name.isNotNull()))
+        headings = el.elements(page, "h3", cls="job-company")
+        link = el.first(F.flatten(F.transform(headings, lambda heading: el.links(page, within=heading))))
+        name = F.coalesce(own, el.text_of(page, link))
+        address = F.coalesce(F.when(own.isNull(), link["href"]), el.first(el.links(page, "/employer/", "^employer/"))["href"])
+    else:
+        link = el.first(el.links(page, "/company/"))
+        name, address = el.text_of(page, link), link["href"]
+    return pages.withColumns({"company": name, "company_link": resolve(address, F.col("url"))})
+
+
 def text_layout_postings(pages: DataFrame, portal: str, default_country: str | None) -> DataFrame:
     """Rows of text-layout detail pages (labelled lines and a skills list)."""
-    html = F.col("html")
-    t = ex.page_text(html)
-    df = pages.drop("country").withColumn("_text", t)
-    text = F.col("_text")
+    page, text = F.col("page"), F.col("_text")
+    pages = pages.drop("country").withColumns({"page": el.parse("html"), "_text": ex.page_text(F.col("html"))})
     location = ex.labelled_location(text)
-    df = df.select("*",
-                   ex.strip_tags(ex.element_inner(html, "h1")).alias("title"),
-                   ex.strip_tags(ex.element_inner(html, "p")).alias("company"),
-                   ex.published_date(text).alias("posted_date"),
-                   location.alias("location"),
-                   ex.country(location, default_country or "Nepal").alias("country"),
-                   ex.first_listed_word(text, ex.EMPLOYMENT_TYPES).alias("employment_type"),
-                   ex.first_listed_word(text, ex.LEVELS).alias("position"),
-                   ex.rest_of_line_after(text, "Experience").alias("commitment"),
-                   ex.rest_of_line_after(text, "Offered Salary").alias("compensation"),
-                   ex.skill_section(text).alias("skills"),
-                   ex.work_mode(text).alias("work_mode"),
-                   ex.last_segment(F.col("url")).alias("job_id"))
+    df = with_company(pages, "text").select(
+        "*",
+        el.text_of(page, el.element(page, "h1")).alias("title"),
+        ex.published_date(text).alias("posted_date"),
+        location.alias("location"),
+        ex.country(location, default_country or "Nepal").alias("country"),
+        ex.first_listed_word(text, ex.EMPLOYMENT_TYPES).alias("employment_type"),
+        ex.first_listed_word(text, ex.LEVELS).alias("position"),
+        ex.rest_of_line_after(text, "Experience").alias("commitment"),
+        ex.rest_of_line_after(text, "Offered Salary").alias("compensation"),
+        ex.skill_section(text).alias("skills"),
+        ex.work_mode(text).alias("work_mode"),
+        ex.last_segment(F.col("url")).alias("job_id"))
     df = _with_taxonomy(df, collapse_ws(text))
     return _finish(df, portal)
 
@@ -165,101 +201,97 @@ OVERVIEW_LABELS = {"category": "category", "position type": "employment_type",
                    "position level": "position", "salary": "salary",
                    "posted date": "posted_date", "city": "city", "education": "education"}
 SPAN_JOINED = ("category", "education")
+# Labels that tell how long or when one works, the best first.
+COMMITMENT_LABELS = ("contract duration", "duration", "working hours", "work hours", "shift")
 
 
-def overview_entries(html: Column) -> Column:
+def overview_entries(page: Column) -> Column:
     """array<struct(label, value, spans)> of the overview table's rows, in order."""
-    table = ex.element_inner(html, "table", cls="overview")
-    rows = ex.elements_inner(F.coalesce(table, F.lit("")), "tr")
-    cells = F.transform(rows, lambda r: ex.elements_inner(r, "td"))
-    pairs = F.filter(cells, lambda c: F.size(c) >= 2)
-    entries = F.transform(pairs, lambda c: F.struct(
-        F.lower(F.coalesce(ex.strip_tags(c[0]), F.lit(""))).alias("label"),
-        ex.strip_tags(c[1]).alias("value"),
-        F.array_join(F.filter(F.transform(ex.elements_inner(c[1], "span"),
-                                          lambda s: ex.strip_tags(s)),
-                              lambda s: s.isNotNull()), ", ").alias("spans")))
-    return F.filter(entries, lambda e: e["label"] != "")
+    rows = el.elements(page, "tr", within=el.element(page, "table", cls="overview"))
+    cells = F.filter(F.transform(rows, lambda row: el.elements(page, "td", within=row)), lambda c: F.size(c) >= 2)
+    entries = F.transform(cells, lambda c: F.struct(
+        F.lower(F.coalesce(el.text_of(page, c[0]), F.lit(""))).alias("label"),
+        el.text_of(page, c[1]).alias("value"),
+        F.array_join(F.transform(el.elements(page, "span", within=c[1]), lambda s: el.text_of(page, s)), ", ").alias("spans")))
+    return F.coalesce(F.filter(entries, lambda e: e["label"] != ""), F.array().cast("array<struct<label:string,value:string,spans:string>>"))
 
 
 def overview_fields(entries: Column) -> Column:
     """struct of overview values by normalised label; the last duplicate wins."""
-    def labelled(label):
-        return lambda e: e["label"] == F.lit(label)
+    def last(label: str) -> Column:
+        return F.try_element_at(F.filter(entries, lambda e: e["label"] == F.lit(label)), F.lit(-1))
 
     fields = []
     for label, name in OVERVIEW_LABELS.items():
-        last = F.try_element_at(F.filter(entries, labelled(label)), F.lit(-1))
-        value = last["value"]
+        value = last(label)["value"]
         if label in SPAN_JOINED:
-            value = F.coalesce(F.nullif(last["spans"], F.lit("")), value)
+            value = F.coalesce(F.nullif(last(label)["spans"], F.lit("")), value)
         fields.append(value.alias(name))
-    return F.struct(*fields)
+    return F.struct(*fields, F.coalesce(*(last(label)["value"] for label in COMMITMENT_LABELS)).alias("commitment"))
 
 
 def with_overview(pages: DataFrame, name: str = "_ov") -> DataFrame:
-    """Add the overview struct, parsing each page's table once."""
-    return (pages.withColumn("_ov_entries", overview_entries(F.col("html")))
+    """Add the parsed page as ``page`` and the struct of its overview table's values."""
+    return (pages.withColumn("page", el.parse("html")).withColumn("_ov_entries", overview_entries(F.col("page")))
             .withColumn(name, overview_fields(F.col("_ov_entries"))).drop("_ov_entries"))
 
 
+def description_lines(page: Column, cls: str) -> Column:
+    """Lines of the first element of a class, empty if there is none."""
+    return F.coalesce(el.lines_of(page, el.element(page, cls=cls)), F.lit(""))
+
+
 def table_layout_postings(pages: DataFrame, portal: str, default_country: str | None) -> DataFrame:
     """Rows of table-layout detail pages (overview table, meta date, description)."""
-    html = F.col("html")
-    df = with_overview(pages.drop("country")).withColumn(
-        "_desc", ex.strip_tags(F.coalesce(ex.element_inner(html, r"\w+", cls="job-description"),
-                                          F.lit(""))))
-    desc = F.coalesce(F.col("_desc"), F.lit(""))
+    page, lines = F.col("page"), F.col("_lines")
+    df = with_company(with_overview(pages.drop("country")), "table").withColumn("_lines", description_lines(page, "job-description"))
     location = F.col("_ov.city")
-    skills = F.coalesce(ex.description_skills(desc),
-                        F.nullif(F.concat_ws(", ", F.col("_ov.education"), F.col("_ov.category")),
-                                 F.lit("")))
+    posted = el.first(F.filter(el.elements(page, "meta"), lambda m: m["itemprop"] == "datePosted"))["content"]
+    skills = F.coalesce(ex.listed_skills(lines), ex.hinted_skills(lines),
+                        F.nullif(F.concat_ws(", ", F.col("_ov.education"), F.col("_ov.category")), F.lit("")))
     df = df.select("*",
-                   ex.strip_tags(ex.element_inner(html, "h1")).alias("title"),
-                   F.coalesce(ex.meta_content(html, "datePosted"),
-                              F.col("_ov.posted_date")).alias("posted_date"),
+                   el.text_of(page, el.element(page, "h1")).alias("title"),
+                   F.coalesce(F.nullif(posted, F.lit("")), F.col("_ov.posted_date")).alias("posted_date"),
                    location.alias("location"),
                    ex.country(location, default_country or "Nepal").alias("country"),
                    F.col("_ov.employment_type").alias("employment_type"),
                    F.col("_ov.employment_type").alias("type"),
                    F.col("_ov.position").alias("position"),
                    F.col("_ov.salary").alias("compensation"),
-                   ex.commitment(desc).alias("commitment"),
-                   ex.applicants(desc).alias("num_applicants"),
+                   F.coalesce(F.col("_ov.commitment"), ex.commitment_line(lines)).alias("commitment"),
+                   ex.applicants(lines).alias("num_applicants"),
                    skills.alias("skills"),
-                   ex.work_mode(F.concat_ws(" ", desc, F.coalesce(location, F.lit(""))))
-                   .alias("work_mode"),
+                   ex.work_mode(F.concat_ws(" ", lines, location)).alias("work_mode"),
                    ex.trailing_digits(ex.last_segment(F.col("url"))).alias("job_id"))
-    df = _with_taxonomy(df, desc, F.col("_ov.category"))
+    df = _with_taxonomy(df, collapse_ws(lines), F.col("_ov.category"))
     return _finish(df, portal)
 
 
+def with_header_and_badges(pages: DataFrame) -> DataFrame:
+    """Add the structs ``header`` and ``prefs`` of a card page's header line and badges, and the parsed ``page``."""
+    page = F.col("page")
+    line = el.text_of(page, el.element(page, cls="topcard-tertiary"))
+    badges = F.transform(el.elements(page, cls="badge"), lambda b: F.coalesce(el.text_of(page, b), F.lit("")))
+    return pages.withColumn("page", el.parse("html")).withColumns({
+        "header": ex.header_parts(F.coalesce(line, F.lit(""))), "prefs": ex.badge_prefs(badges)})
+
+
 def card_layout_postings(pages: DataFrame, portal: str) -> DataFrame:
     """Rows of card-layout detail pages (header line, badges, inline pairs)."""
-    html = F.col("html")
-    desc_html = ex.element_inner(html, r"\w+", cls="description")
-    desc = F.coalesce(ex.strip_tags(F.coalesce(desc_html, F.lit(""))), F.lit(""))
-    header = ex.header_parts(F.coalesce(ex.strip_tags(F.coalesce(
-        ex.element_inner(html, r"\w+", cls="topcard-tertiary"), F.lit(""))), F.lit("")))
-    badges = F.transform(ex.elements_inner(html, r"\w+", cls="badge"),
-                         lambda b: F.coalesce(ex.strip_tags(b), F.lit("")))
-    org = ex.element_inner(html, "a", cls="topcard-org")
-    # parsed once into columns: array-function results are not shared between
-    # the fields that read them
-    pages = pages.withColumns({"_hdr": header, "_prefs": ex.badge_prefs(badges),
-                               "skills": ex.card_skills(html, desc_html)})
-    header, prefs = F.col("_hdr"), F.col("_prefs")
-    df = pages.select("*",
-                      ex.strip_tags(ex.element_inner(html, "h1")).alias("title"),
-                      ex.strip_tags(F.coalesce(org, F.lit(""))).alias("company"),
-                      F.nullif(F.regexp_extract(html, r"(?is)<a\b(?=[^>]*\bclass\s*=\s*[\"'][^\"']*\btopcard-org\b)[^>]*\bhref\s*=\s*[\"']([^\"']*)", 1), F.lit("")).alias("company_link"),
-                      header["location"].alias("location"),
-                      header["posted_date"].alias("posted_date"),
-                      header["num_applicants"].alias("num_applicants"),
-                      prefs["work_mode"].alias("work_mode"),
-                      prefs["employment_type"].alias("employment_type"),
-                      *[ex.inline_pair(desc, lab).alias(lab.lower()) for lab in ex.INLINE_LABELS],
-                      F.nullif(F.regexp_extract(F.col("url"), r"/jobs/view/(\d+)", 1),
-                               F.lit("")).alias("job_id")).drop("_hdr", "_prefs")
+    page, lines = F.col("page"), F.col("_lines")
+    heading = el.first(F.filter(el.elements(page, "h3"), lambda h: F.array_join(h["classes"], " ").contains("skills-header")))
+    below = el.first(F.filter(el.elements(page, "p"), lambda p: p["at"] > heading["at"]))
+    df = with_company(with_header_and_badges(pages), "cards").withColumn("_lines", description_lines(page, "description"))
+    desc, header, prefs = collapse_ws(lines), F.col("header"), F.col("prefs")
+    df = df.select("*",
+                   el.text_of(page, el.element(page, "h1")).alias("title"),
+                   F.coalesce(el.text_of(page, below), ex.listed_skills(lines)).alias("skills"),
+                   header["location"].alias("location"),
+                   header["posted_date"].alias("posted_date"),
+                   header["num_applicants"].alias("num_applicants"),
+                   prefs["work_mode"].alias("work_mode"),
+                   prefs["employment_type"].alias("employment_type"),
+                   *[ex.inline_pair(desc, lab).alias(lab.lower()) for lab in ex.INLINE_LABELS],
+                   F.nullif(F.regexp_extract(F.col("url"), r"/jobs/view/(\d+)", 1), F.lit("")).alias("job_id"))
     df = _with_taxonomy(df, desc)
     return _finish(df, portal)

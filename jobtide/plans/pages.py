@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions import elements as el
 from jobtide.functions import extract as ex
+from jobtide.functions.cleaning import trimmed
 from jobtide.operators import pages as po
 from jobtide.operators.portals import Portal, load_registry
 from jobtide.plans.merge import merge_cycle
@@ -171,19 +173,31 @@ def extract_page_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title, company and description of detail pages, each from an ordered fallback list."""
     registry = load_registry(spark, base_dir)
     pages = _detail(gated_pages(spark, base_dir, registry), registry)
-    html = F.col("html")
-    title = F.coalesce(ex.strip_tags(F.coalesce(ex.element_inner(html, "h1"), F.lit(""))),
-                       ex.strip_tags(F.coalesce(ex.element_inner(html, "title"), F.lit(""))))
-    company = F.coalesce(*[ex.strip_tags(F.coalesce(e, F.lit(""))) for e in
-                           (ex.element_inner(html, "a", cls="topcard-org"),
-                            ex.element_inner(html, r"\w+", cls="company"),
-                            ex.element_inner(html, "p"))])
-    description = F.coalesce(*[ex.strip_tags(F.coalesce(e, F.lit(""))) for e in
-                               (ex.element_inner(html, r"\w+", cls="description"),
-                                ex.element_inner(html, r"\w+", cls="job-description"),
-                                ex.element_inner(html, r"\w+", cls="desc"))])
-    return pages.select("page_id", "portal", title.alias("title"), company.alias("company"),
-                        description.alias("description"))
+    page = F.col("page")
+
+    def text(*places: tuple[str | None, str | None]) -> Column:
+        return F.coalesce(*(el.text_of(page, el.element(page, *([tag] if tag else []), cls=cls)) for tag, cls in places))
+    return pages.withColumn("page", el.parse("html")).select(
+        "page_id", "portal", text(("h1", None), ("title", None)).alias("title"),
+        text(("a", "topcard-org"), (None, "company-title"), (None, "company"), ("p", None)).alias("company"),
+        text((None, "description"), (None, "job-description"), (None, "desc")).alias("description"))
+
+
+def overview_commitment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duration or hours of table-layout adverts, from the overview table, else from the description."""
+    registry = load_registry(spark, base_dir)
+    pages = _detail(gated_pages(spark, base_dir, registry), _of_layout(registry, "table"))
+    return po.with_overview(pages).select("page_id", F.coalesce(
+        "_ov.commitment", ex.commitment(po.description_lines(F.col("page"), "job-description"))).alias("commitment"))
+
+
+def advert_companies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name and profile link of the employer on every parsable detail page."""
+    registry = load_registry(spark, base_dir)
+    pages = gated_pages(spark, base_dir, registry).withColumn("page", el.parse("html"))
+    found = [po.with_company(_detail(pages, _of_layout(registry, layout)), layout).select("page_id", "company", "company_link")
+             for layout in ("text", "table", "cards")]
+    return found[0].union(found[1]).union(found[2])
 
 
 def _text_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,25 +235,13 @@ def _card_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_header_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """Location, relative date and applicants of card-layout header lines."""
-    html = F.col("html")
-    inner = ex.element_inner(html, r"\w+", cls="topcard-tertiary")
-    line = ex.strip_tags(F.coalesce(inner, F.lit("")))
-    h = F.col("_h")
-    return (_card_pages(spark, base_dir)
-            .withColumn("_h", ex.header_parts(F.coalesce(line, F.lit(""))))
-            .select("page_id", h["location"].alias("location"),
-                    h["posted_date"].alias("posted_date"),
-                    h["num_applicants"].alias("num_applicants")))
+    return po.with_header_and_badges(_card_pages(spark, base_dir)).select(
+        "page_id", "header.location", "header.posted_date", "header.num_applicants")
 
 
 def classify_badges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Work mode and employment type of card-layout badges (last match wins)."""
-    badges = F.transform(ex.elements_inner(F.col("html"), r"\w+", cls="badge"),
-                         lambda b: F.coalesce(ex.strip_tags(b), F.lit("")))
-    p = F.col("_p")
-    return (_card_pages(spark, base_dir).withColumn("_p", ex.badge_prefs(badges))
-            .select("page_id", p["work_mode"].alias("work_mode"),
-                    p["employment_type"].alias("employment_type")))
+    return po.with_header_and_badges(_card_pages(spark, base_dir)).select("page_id", "prefs.work_mode", "prefs.employment_type")
 
 
 def page_postings(pages: DataFrame, registry: list[Portal]) -> DataFrame:
@@ -302,6 +304,36 @@ def cycle_links(pages: DataFrame, registry: list[Portal]) -> DataFrame:
     return links
 
 
+def listed_adverts(pages: DataFrame, registry: list[Portal]) -> DataFrame:
+    """Every advert link on gated listing pages: when and how often it was listed, and whether its page is stored.
+
+    One row per portal and URL, without a cap.  ``fetched`` tells that a parsable detail page has this URL.
+    """
+    links = pages.sparkSession.createDataFrame([], "portal string, url string, page_id long, fetched_at timestamp_ntz")
+    for layout, find, url in (("text", found_heading_links, "url"), ("table", found_detail_links, "url"),
+                              ("cards", found_card_links, "job_url")):
+        if portals := _of_layout(registry, layout):
+            links = links.unionByName(find(pages, portals).select("portal", F.col(url).alias("url"), "page_id", "fetched_at"))
+    listed = links.groupBy("portal", "url").agg(F.min("fetched_at").alias("first_listed"), F.max("fetched_at").alias("last_listed"),
+                                                F.count_distinct("page_id").alias("listings"))
+    stored = (pages.where(F.col("ok") & (F.col("kind") == "detail")).select("portal", trimmed("url").alias("url"))
+              .distinct().withColumn("fetched", F.lit(True)))
+    return listed.join(stored, ["portal", "url"], "left").withColumn("fetched", F.coalesce("fetched", F.lit(False)))
+
+
+def harvest_all_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Advert links of all stored listing pages, marked with whether they still have to be fetched.
+
+    The links are also written as one list per portal, replacing the previous lists.
+    """
+    registry = load_registry(spark, base_dir)
+    found = sinks.replace_table(listed_adverts(gated_pages(spark, base_dir, registry), registry).withColumnRenamed("portal", "source"),
+                                f"{work_root(spark)}/harvest_all_links/table").withColumnRenamed("source", "portal")
+    sinks.publish(spark, f"{work_root(spark)}/harvest_all_links/lists",
+                  lambda path: found.select("portal", "url").write.partitionBy("portal").text(path))
+    return found
+
+
 def write_cycle_links(pages: DataFrame, registry: list[Portal], job: str) -> DataFrame:
     """Write the links of the enabled portals as the next snapshot of the job's ``links`` table."""
     links = cycle_links(po.gate(pages, _layouts(registry)), [p for p in registry if p.enabled])
@@ -325,5 +357,3 @@ def page_cycle_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "stored_pages")
     write_cycle_links(pages, registry, "page_cycle_ingest")
     return page_cycle(read_table(spark, base_dir, "portal_rows"), pages, registry)
-
-

@@ -34,7 +34,7 @@ def refresh(portal_rows: DataFrame, legacy_rows: DataFrame | None, root: str,
     published master, audit tables); the audit summary is returned.
     """
     spark = portal_rows.sparkSession
-    filled = cls.backfill_taxonomy(portal_rows).drop("changed", "differing", "_l3_missing_before")
+    filled = cls.backfill_taxonomy(portal_rows).drop("changed", "differing", "conflicting", "_l3_missing_before")
     sinks.write_snapshot(filled, f"{root}/portal_rows", 0)
     stored = spark.read.parquet(f"{root}/portal_rows/snapshot=0")
     master = mo.build_master(stored, legacy_rows, as_of)

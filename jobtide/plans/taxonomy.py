@@ -105,19 +105,20 @@ def taxonomy_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     with ``changed`` marking the rows touched; the written rows are returned.
     """
     filled = taxonomy_backfill_rows(read_table(spark, base_dir, "portal_rows"))
-    df = sinks.replace_table(filled.drop("differing", "_l3_missing_before"),
+    df = sinks.replace_table(filled.drop("differing", "conflicting", "_l3_missing_before"),
                              f"{work_root(spark)}/taxonomy_backfill")
     return df.select("source", "job_id", "job_url", "title", "category_primary", "domain_l1",
                      "domain_l2", "domain_l3", "tax_confidence", "changed")
 
 
 def backfill_counts(filled: DataFrame) -> DataFrame:
-    """Per source: rows, rows updated, rows differing, missing L3 before/after."""
+    """Per source: rows, rows updated, rows differing and contradicting, missing L3 before/after."""
     from jobtide.functions.cleaning import is_missing
     return filled.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("changed")).alias("updated"),
         F.count_if(F.col("differing")).alias("differing"),
+        F.count_if(F.col("conflicting")).alias("conflicting"),
         F.count_if(F.col("_l3_missing_before")).alias("l3_missing_before"),
         F.count_if(is_missing("domain_l3", "backfill")).alias("l3_missing_after"),
     )

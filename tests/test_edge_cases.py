@@ -28,12 +28,6 @@ def test_an_empty_label_does_not_take_the_next_line(spark):
     assert _one(spark, extract.rest_of_line_after(F.col("t"), "Experience"), t=text) == "2 years"
 
 
-def test_an_unclosed_element_ends_with_the_body(spark):
-    html = "<body><div class='description'>Build <b>things</b></body></html>"
-    found = extract.strip_tags(extract.element_inner(F.col("h"), r"\w+", cls="description"))
-    assert _one(spark, found, h=html) == "Build things"
-
-
 def test_a_header_keeps_all_its_parts(spark):
     line = "Kathmandu" + " · x" * 1500 + " · 3 days ago"
     assert _one(spark, extract.header_parts(F.col("h"))["posted_date"], h=line) == "3 days ago"

@@ -10,8 +10,8 @@ from tests.oracle import rows_of_spark
 
 def test_backfill_is_idempotent(spark, sf01):
     rows = spark.read.parquet(sf01 + "/portal_rows.parquet")
-    once = cls.backfill_taxonomy(rows).drop("changed", "differing", "_l3_missing_before")
-    twice = cls.backfill_taxonomy(once).drop("changed", "differing", "_l3_missing_before")
+    once = cls.backfill_taxonomy(rows).drop("changed", "differing", "conflicting", "_l3_missing_before")
+    twice = cls.backfill_taxonomy(once).drop("changed", "differing", "conflicting", "_l3_missing_before")
     assert rows_of_spark(once) == rows_of_spark(twice)
 
 

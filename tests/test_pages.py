@@ -28,7 +28,7 @@ TABLE_DETAIL = ('<html><body><h1>Data Clerk</h1><meta itemprop="datePosted" cont
                 '<tr><td>Position Type</td><td>Full Time</td></tr><tr><td>Salary</td><td>20</td></tr>'
                 '<tr><td>Note</td></tr></table><div class="job-description">Key skills: Excel • Go'
                 ' • Tally. So far 3 applicants. Hired for 6 months.</div></body></html>')
-CARD_DETAIL = ('<html><body><h1>Analyst</h1><a class="topcard-org" href="https://cardnet.example/c/x">'
+CARD_DETAIL = ('<html><body><h1>Analyst</h1><a class="topcard-org" href="https://cardnet.example/company/x">'
                'X Co</a><span class="topcard-tertiary">Berlin · 2 days ago · 40 applicants</span>'
                '<ul><li class="badge">$40/hr</li><li class="badge">onsite</li>'
                '<li class="badge">part-time</li></ul><div class="description">Position: Analyst '
@@ -73,7 +73,7 @@ def test_detail_rows(spark):
     g = rows["gridboard"]
     assert (g.title, g.posted_date, g.employment_type, g.compensation, g.skills, g.num_applicants,
             g.commitment, g.job_id) == ("Data Clerk", "2026-03-02", "Full Time", "20",
-                                        "Excel, Tally. So far 3 applicants. Hired for 6 months.",
+                                        "Excel, Go, Tally. So far 3 applicants. Hired for 6 months.",
                                         "3 applicants", "6 months", "123")
     c = rows["cardnet"]
     assert (c.title, c.company, c.location, c.posted_date, c.num_applicants, c.work_mode,
