@@ -49,6 +49,8 @@ PROFILES: dict[str, tuple[tuple[str, ...], bool]] = {
     "master_tax": (("", "non", "none", "na", "n/a", "null", "nan", "<na>"), True),
     # the portal name column
     "source": (("", "<na>", "nan", "none", "null"), True),
+    # single items of a list, whatever their case
+    "any_case": (("", "non", "n/a", "na", "-", "—", "none", "<na>", "nan", "null"), True),
     # the basic dashboard view
     "app": (("", "None", "nan", "<NA>"), False),
     # cross-portal matching, compared after lower-casing
