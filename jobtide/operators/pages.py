@@ -172,7 +172,8 @@ def with_company(pages: DataFrame, layout: str) -> DataFrame:
     else:
         link = el.first(el.links(page, "/company/"))
         name, address = el.text_of(page, link), link["href"]
-    return pages.withColumns({"company": name, "company_link": resolve(address, F.col("url"))})
+    found = pages.withColumns({"company": name, "company_link": address})  # found once, though resolving reads it often
+    return found.withColumn("company_link", resolve(F.col("company_link"), F.col("url")))
 
 
 def text_layout_postings(pages: DataFrame, portal: str, default_country: str | None) -> DataFrame:
