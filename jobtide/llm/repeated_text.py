@@ -69,16 +69,16 @@ def _outlined(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
                 anchors.append(np.unique(least[first:max(end - window + 1, first)]).view(np.int64))
         ends = np.cumsum([0, *map(len, anchors)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+            [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
              pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int64), *anchors]))],
-            ["doc_id", "n_words", "digest", "anchors"])
+            ["doc_id", "version", "n_words", "digest", "anchors"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows (key, piece, doc_id, at) of (doc_id, text, anchors, common): the windows worth a search."""
+    """Rows (key, piece, doc_id, version, at) of (doc_id, text, version, anchors, common): the windows worth a search."""
     for batch in batches:
         rows: list[tuple] = []
-        ids, shared, common = (batch.column(i).to_pylist() for i in (0, 2, 3))
+        ids, versions, shared, common = (batch.column(i).to_pylist() for i in (0, 2, 3, 4))
         for first_row, _, words in blocks(batch.column(1)):
             least = window_anchors(words.hashes, window).view(np.int64)
             whole = sequences(words.hashes, window).view(np.int64)
@@ -93,11 +93,11 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
                 for start, stop in zip(edge[:-1], edge[1:]):
                     if wanted[start]:
                         piece = codes[first + start:first + stop + window - 1].tobytes()
-                        rows.append((int(keys[start]), piece, ids[row], int(start)))
-        columns = list(zip(*rows)) or [(), (), (), ()]
+                        rows.append((int(keys[start]), piece, ids[row], versions[row], int(start)))
+        columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64()))],
-            ["key", "piece", "doc_id", "at"])
+            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()))],
+            ["key", "piece", "doc_id", "version", "at"])
 
 
 def earliest_holders(pieces: list[bytes], holders: np.ndarray, window: int) -> list[np.ndarray]:
@@ -127,10 +127,10 @@ def _searched(rows: pd.DataFrame, window: int) -> pd.DataFrame:
 
 
 def _reduced(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, n_removed, digest, text) of (doc_id, text, starts) with the repeated windows cut out."""
+    """Rows (doc_id, version, n_removed, digest, text) of (doc_id, text, version, starts) without the repeated windows."""
     for batch in batches:
         counts, digests, kept_texts = [], [], []
-        starts = batch.column(2).to_pylist()
+        starts = batch.column(3).to_pylist()
         for first_row, _, words in blocks(batch.column(1)):
             for row, (first, end) in enumerate(zip(words.rows[:-1].tolist(), words.rows[1:].tolist()), first_row):
                 change = np.zeros(end - first + 1, np.int64)
@@ -143,62 +143,65 @@ def _reduced(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 digests.append(hashlib.sha256(kept).digest())
                 kept_texts.append(kept.decode())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(kept_texts, pa.string())],
-            ["doc_id", "n_removed", "digest", "kept_text"])
+            [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+             pa.array(kept_texts, pa.string())],
+            ["doc_id", "version", "n_removed", "digest", "kept_text"])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame]:
-    """What repeats in ``docs(doc_id, text)``, whose ids are unique: (summary, changed texts).
+    """What repeats in ``docs(doc_id, text)``: (summary, changed texts).
 
-    The summary has one row per document: doc_id, n_words, n_removed and
+    The summary has one row per row of ``docs``: doc_id, n_words, n_removed and
     kept_sha256 (of the kept words joined by one space).  The second table has
     doc_id and kept_text of the documents that lost some but not all words.
     A word goes when a window over it also starts in a document of smaller
     id; windows are judged on the input.  Documents shorter than a window,
-    empty or null lose nothing.  A row without id is left as it is and takes
+    empty or null lose nothing.  Rows of equal id lose nothing to each other,
+    and equal rows stand once in the second table.  A row without id is left as it is and takes
     no part; other columns are ignored; an empty table gives empty results.
     """
-    documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
+    one = ["doc_id", "version"]  # a row, among those of equal id
     steps = Steps(docs.sparkSession)
     outlines = steps.save(documents.mapInArrow(
-        partial(_outlined, window=window), "doc_id long, n_words long, digest binary, anchors array<long>"), "outlines")
-    plain = steps.save(outlines.select("doc_id", "n_words", "digest"), "digests")
+        partial(_outlined, window=window), "doc_id long, version long, n_words long, digest binary, anchors array<long>"), "outlines")
+    plain = steps.save(outlines.select(*one, "n_words", "digest"), "digests")
 
     # Equal texts: only the earliest takes part in the search.
     long_enough = f"doc_id is not null and n_words >= {window}"
-    texts = steps.save(outlines.where(long_enough).groupBy("digest").agg(F.min(F.struct("doc_id", "anchors")).alias("first"))
+    texts = steps.save(outlines.where(long_enough).groupBy("digest").agg(F.min(F.struct(*one, "anchors")).alias("first"))
                        .select("first.*"), "distinct-texts")
     steps.drop("outlines")
-    anchored = texts.select("doc_id", F.explode("anchors").alias("anchor"))
+    anchored = texts.select(*one, F.explode("anchors").alias("anchor"))
     shared = steps.save(anchored.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-anchors")
-    marked = steps.save(anchored.join(shared, "anchor").groupBy("doc_id")
+    marked = steps.save(anchored.join(shared, "anchor").groupBy(*one)
                         .agg(F.collect_list("anchor").alias("anchors"),
                              F.collect_list(F.when(F.col("texts") > COMMON_TEXTS, F.col("anchor"))).alias("common")),
                         "marked-texts")
     steps.drop("distinct-texts", "shared-anchors")
-    candidates = steps.save(documents.join(marked, "doc_id"), "texts-with-shared-anchors")
+    candidates = steps.save(documents.dropDuplicates(one).join(marked, one).select("doc_id", "text", "version", "anchors", "common"), "texts-with-shared-anchors")
     steps.drop("marked-texts")
 
     pieces = steps.save(candidates.mapInArrow(
-        partial(_cut, window=window), "key long, piece binary, doc_id long, at long"), "pieces")
+        partial(_cut, window=window), "key long, piece binary, doc_id long, version long, at long"), "pieces")
     distinct = steps.save(pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("holder")), "distinct-pieces")
     shards = distinct.count() // SHARD_PIECES + 1
     holders = (distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
                .applyInPandas(lambda rows: _searched(rows, window), "key long, piece binary, holders array<long>"))
     repeats = F.expr("filter(transform(holders, (h, i) -> if(h < doc_id, at + i, -1L)), s -> s >= 0)")
-    starts = steps.save(pieces.join(holders, ["key", "piece"]).select("doc_id", repeats.alias("starts"))
-                        .where("size(starts) > 0").groupBy("doc_id")
+    starts = steps.save(pieces.join(holders, ["key", "piece"]).select(*one, repeats.alias("starts"))
+                        .where("size(starts) > 0").groupBy(*one)
                         .agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
     steps.drop("pieces", "distinct-pieces")
-    reduced = steps.save(candidates.select("doc_id", "text").join(starts, "doc_id").mapInArrow(
-        partial(_reduced, window=window), "doc_id long, n_removed long, digest binary, kept_text string"), "reduced-texts")
+    reduced = steps.save(candidates.join(starts, one).select("doc_id", "text", "version", "starts").mapInArrow(
+        partial(_reduced, window=window), "doc_id long, version long, n_removed long, digest binary, kept_text string"), "reduced-texts")
     steps.drop("texts-with-shared-anchors", "repeated-windows")
 
     nothing = F.unhex(F.lit(hashlib.sha256(b"").hexdigest()))
     copy = F.col("first") < F.col("doc_id")
     firsts = plain.where(long_enough).groupBy("digest").agg(F.min("doc_id").alias("first"))
     summary = (plain.join(firsts, "digest", "left").alias("d")
-               .join(reduced.select("doc_id", "n_removed", F.col("digest").alias("left")).alias("r"), "doc_id", "left")
+               .join(reduced.select(*one, "n_removed", F.col("digest").alias("left")).alias("r"), one, "left")
                .select("doc_id", "n_words",
                        F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
                        F.lower(F.hex(F.when(copy, nothing).otherwise(F.coalesce("left", "digest")))).alias("kept_sha256")))

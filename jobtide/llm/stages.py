@@ -45,12 +45,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
     """Documents without the passages of earlier ones; those left without a word go."""
     summary, changed = repeated_text.remove_repeats(_by_row(docs))
     gone = summary.where("n_removed = n_words and n_words > 0").select(F.col("doc_id").alias("row_id"))
-    text = F.coalesce("kept_text", "text")
-    return (docs.join(gone, "row_id", "left_anti").join(changed.withColumnRenamed("doc_id", "row_id"), "row_id", "left")
-            .withColumn("text", text)
-            .withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars"))
-                        .otherwise(F.char_length("text").cast("long")))
-            .select(docs.columns))
+    left = changed.select(F.col("doc_id").alias("row_id"), "kept_text").alias("left")
+    kept = F.col("left.kept_text")
+    new = {"text": F.coalesce(kept, F.col("docs.text")),
+           "n_chars": F.coalesce(F.char_length(kept).cast("long"), F.col("docs.n_chars"))}
+    return (docs.join(gone, "row_id", "left_anti").alias("docs").join(left, F.col("docs.row_id") == F.col("left.row_id"), "left")
+            .select(*(new.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

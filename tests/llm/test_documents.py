@@ -82,6 +82,15 @@ def test_repeated_windows_match_brute_force(docs, none, monkeypatch, common):
     assert repeated_text.remove_repeats(none)[0].count() == 0
 
 
+def test_repeated_rows_are_not_multiplied(spark):
+    early, late = (" ".join(f"{kind}{i}" for i in range(30)) for kind in "ab")
+    rows = [(1, early), (2, f"{early} x"), (2, f"{early} x"), (2, late), (3, f"y {late}"), (None, early), (None, early)]
+    summary, changed = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in summary.collect()) == [
+        (0, 30, 0), (0, 30, 0), (1, 30, 0), (2, 30, 0), (2, 31, 30), (2, 31, 30), (3, 31, 30)]
+    assert sorted(map(tuple, changed.select("doc_id", "kept_text").collect())) == [(2, "x"), (3, "y")]
+
+
 def _tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.llm import stages
 from jobtide.llm.tables import saved
@@ -56,3 +57,13 @@ def test_one_of_repeated_rows_stays_and_is_not_multiplied(spark, good):
     cut = stages.cut_repeated_passages(spark, distinct, "")
     assert _texts(cut) == Counter([*GOOD, *NO_ID, " ".join(OWN.split())])
     assert cut.columns == good.columns
+
+
+@pytest.mark.parametrize("name", ["drop_near_duplicates", "cut_repeated_passages", "mix_sources", "pack_sequences"])
+def test_steps_take_no_rows_null_texts_and_clashing_columns(spark, good, name):
+    stage, odd = getattr(stages, name), good.limit(2).withColumns({c: F.lit("own") for c in ("kept_text", "digest", "hashed", "slot", "left")})
+    assert stage(spark, odd.limit(0), "").count() == 0
+    mixed = stage(spark, saved(odd.unionByName(odd.withColumn("text", F.lit(None).cast("string"))
+                                               .withColumn("row_id", F.col("row_id") + 1_000_000)), "odd"), "")
+    assert mixed.count() >= 1
+    assert name == "pack_sequences" or {tuple(r) for r in mixed.select("kept_text", "left").collect()} == {("own", "own")}
