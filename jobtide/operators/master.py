@@ -58,7 +58,11 @@ def newest_row_per_key(keyed: DataFrame) -> DataFrame:
 def build_master(current: DataFrame, legacy: DataFrame | None,
                  as_of: datetime.datetime | str | None = None) -> DataFrame:
     """Deduplicated master: fixed columns, extras, then ``master_built_at``."""
-    keyed = keyed_master_input(union_portal_tables(current, legacy))
+    return master_rows(keyed_master_input(union_portal_tables(current, legacy)), as_of)
+
+
+def master_rows(keyed: DataFrame, as_of: datetime.datetime | str | None = None) -> DataFrame:
+    """The master of keyed portal rows, given all rows of each global key."""
     kept = newest_row_per_key(keyed)
     labelled = cls.ensure_taxonomy(kept.withColumn(
         "tax_confidence", F.col("tax_confidence").try_cast("double")))

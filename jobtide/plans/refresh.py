@@ -20,9 +20,9 @@ from jobtide.sources.tables import read_table
 from jobtide.sources.workspace import new_run_dir
 
 
-def as_portal_rows(merged: DataFrame) -> DataFrame:
-    """Merged state back in the stored portal-table layout (text time)."""
-    return merged.select("source", *MERGE_COLUMNS,
+def as_portal_rows(merged: DataFrame, *others: str) -> DataFrame:
+    """Merged state back in the stored portal-table layout (text time), and the columns ``others``."""
+    return merged.select("source", *MERGE_COLUMNS, *others,
                          F.date_format("scraped_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("scraped_at"))
 
 

@@ -103,6 +103,11 @@ def write_snapshot(df: DataFrame, root: str, snapshot_id: int) -> str:
     return path
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the whole table at a path of this job, also when a step is repeated."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def replace_table(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` as the next snapshot at ``root``, one folder per portal, and read it back."""
     spark = df.sparkSession

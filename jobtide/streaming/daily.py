@@ -18,6 +18,7 @@ from jobtide.functions.cleaning import nullify
 from jobtide.functions.times import day_of, newest_first_key, parse_iso_utc
 from jobtide.operators import observations as obs
 from jobtide.sources import sinks
+from jobtide.streaming.buckets import BucketTable
 from jobtide.streaming.snapshots import latest_state, run_stateful
 from jobtide.streaming.upserts import observation_stream
 
@@ -51,18 +52,14 @@ def start_daily_counts(spark: SparkSession, landing: str, schema: T.StructType,
         empty = spark.createDataFrame([], schema)
         return fold_newest(newest_events(empty))
 
-    def step(state: DataFrame, batch: DataFrame, _batch_id: int) -> DataFrame:
-        return fold_newest(state.unionByName(newest_events(batch)))
+    def publish(state: BucketTable, _arrived: DataFrame, version: int) -> None:
+        sinks.write_snapshot(daily_from_state(state.read()), f"{root}/published", version)
 
-    def publish(state: DataFrame, _batch: DataFrame, batch_id: int) -> None:
-        sinks.write_snapshot(daily_from_state(state), f"{root}/published", batch_id + 1)
-
-    return run_stateful(stream, root, initial, step, after=publish, trigger=trigger)
+    return run_stateful(stream, root, ["global_key"], initial, lambda batch, _batch_id: newest_events(batch), fold_newest,
+                        publish, trigger)
 
 
 def published_daily(spark: SparkSession, root: str) -> DataFrame:
     """The daily table published after the last complete batch."""
-    published = latest_state(spark, f"{root}/published")
-    if published is not None:
-        return published
-    return daily_from_state(latest_state(spark, f"{root}/state"))
+    published = sinks.latest_snapshot(spark, f"{root}/published")
+    return spark.read.parquet(published) if published else daily_from_state(latest_state(spark, root))
