@@ -51,13 +51,15 @@ PROFILES: dict[str, tuple[tuple[str, ...], bool]] = {
     "source": (("", "<na>", "nan", "none", "null"), True),
     # single items of a list, whatever their case
     "any_case": (("", "non", "n/a", "na", "-", "—", "none", "<na>", "nan", "null"), True),
+    # the narrow sparsity report
+    "sparsity": (("", "Non", "non"), False),
     # the basic dashboard view
     "app": (("", "None", "nan", "<NA>"), False),
     # cross-portal matching, compared after lower-casing
     "lower_full": (("", "non", "n/a", "na", "-", "—", "none", "nan", "null", "<na>"), True),
 }
 
-# Columns that the narrow sparsity profile inspects.
+# Columns that the narrow sparsity report inspects.
 SPARSITY_COLUMNS = (
     "company", "company_link", "location", "posted_date", "num_applicants",
     "work_mode", "employment_type", "position", "type", "compensation",
@@ -136,9 +138,7 @@ def null_placeholders(df, profile: str = "full", keep: tuple[str, ...] = ()):
     """Apply ``nullify`` to every string column of ``df`` in one projection."""
     cols = []
     for f in df.schema.fields:
-        if profile == "sparsity" and f.name in SPARSITY_COLUMNS:  # matched as stored, untrimmed
-            cols.append(F.when(~F.col(f.name).cast("string").isin("Non", "non", ""), F.col(f.name)).alias(f.name))
-        elif profile != "sparsity" and f.dataType.simpleString() == "string" and f.name not in keep:
+        if f.dataType.simpleString() == "string" and f.name not in keep:
             cols.append(nullify(f.name, profile).alias(f.name))
         else:
             cols.append(F.col(f.name))

@@ -28,11 +28,16 @@ def master_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated master over all stored portal tables.
 
     It is published as headed CSV and day-partitioned Parquet, replacing the
-    copy before it; the published rows are returned.
+    copy before it, with the rows loaded, kept and removed per portal beside
+    it; the published rows are returned.
     """
     master = master_table(spark, base_dir)
     path = master_publish_copy(spark, master, f"{work_root(spark)}/master")
-    return sinks.read_master_parquet(master, path)
+    master = sinks.read_master_parquet(master, path)
+    loaded = mo.keyed_master_input(mo.union_portal_tables(
+        read_table(spark, base_dir, "portal_rows"), read_table(spark, base_dir, "legacy_rows")))
+    sinks.write_table(mo.build_stats(loaded.select("source"), master), f"{path}/stats")
+    return master
 
 
 def master_build_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -102,11 +102,14 @@ def taxonomy_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Portal rows with only their missing taxonomy cells filled.
 
     The filled tables are written as a new snapshot, one folder per portal,
-    with ``changed`` marking the rows touched; the written rows are returned.
+    with ``changed`` marking the rows touched, and the rows updated per portal
+    beside it; the written rows are returned.
     """
     filled = taxonomy_backfill_rows(read_table(spark, base_dir, "portal_rows"))
     df = sinks.replace_table(filled.drop("differing", "conflicting", "_l3_missing_before"),
                              f"{work_root(spark)}/taxonomy_backfill")
+    sinks.replace_table(df.groupBy("source").agg(F.count_if("changed").alias("updated")),
+                        f"{work_root(spark)}/taxonomy_backfill_counts")
     return df.select("source", "job_id", "job_url", "title", "category_primary", "domain_l1",
                      "domain_l2", "domain_l3", "tax_confidence", "changed")
 

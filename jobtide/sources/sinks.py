@@ -175,8 +175,8 @@ def publish_master(spark: SparkSession, df: DataFrame, root: str) -> str:
 # -- key lists and reports -------------------------------------------------------
 
 def write_key_lists(df: DataFrame, root: str) -> None:
-    """One text file per portal, one key per line, replacing the previous lists."""
-    (df.select("source", "key").repartition("source")
+    """One folder of text files per portal, one key per line, replacing the previous lists."""
+    (df.select("source", "key")
        .write.mode("overwrite").partitionBy("source").text(root))
 
 

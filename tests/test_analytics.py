@@ -1,6 +1,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.plans import analytics as plan
 from tests.oracle import assert_same
@@ -128,3 +129,41 @@ def test_salary_by_portal_month_rank_bound(spark, sf01):
             lo = values.index(val) + 1
             hi = n - values[::-1].index(val)
             assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
+
+
+def _master(spark, folder):
+    """Made-up master rows: (global_key, title, position, country, first to third level domain)."""
+    rows = [("a", "Go 100% Dev", "Senior", "Nepal", "Software", "Web", "Front"), ("b", "go dev", "Junior", "India", "Software", "Web", "Back"),
+            ("c", "Cook", "Senior", "Nepal", "Food", "Kitchen", None), ("d", None, "Senior", "N/A", "Software", "Data", "BI"),
+            ("e", "Cook", " Senior ", "India", None, None, None)]
+    named = ("global_key", "title", "position", "country", "domain_l1", "domain_l2", "domain_l3")
+    stored = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in named))
+    for c in ("source", "job_id", "job_url", "company", "company_link", "location", "posted_date", "num_applicants", "work_mode",
+              "employment_type", "type", "compensation", "commitment", "skills", "category_primary", "tax_confidence", "scraped_at"):
+        stored = stored.withColumn(c, F.lit("x" if c == "source" else None).cast("string"))
+    stored.write.parquet(f"{folder}/master_export.parquet")
+    return str(folder)
+
+
+def test_filters_with_real_selections(spark, tmp_path):
+    base = _master(spark, tmp_path)
+
+    def keys(df):
+        return sorted(r.global_key for r in df.collect())
+    assert keys(plan.filter_facets(spark, base, {"position": ["Senior"], "country": []})) == ["a", "c", "d", "e"]
+    assert keys(plan.filter_facets(spark, base, {"position": ["Senior"], "country": ["Nepal", "Chad"]})) == ["a", "c"]
+    assert keys(plan.filter_title_keyword(spark, base, "GO")) == ["a", "b"]
+    assert keys(plan.filter_title_keyword(spark, base, "0% d")) == ["a"] and keys(plan.filter_title_keyword(spark, base, "g.")) == []
+
+
+def test_cascading_lists_follow_the_selected_levels(spark, tmp_path):
+    base = _master(spark, tmp_path)
+
+    def lists(**selected):
+        return sorted((r.level, r.value) for r in plan.cascading_facets(spark, base, gate_values=["Senior"], **selected).collect())
+    first = [(1, "Food"), (1, "Software")]
+    assert lists() == first and lists(l1="Nope", l2="Web") == first
+    assert lists(l1="Software") == [*first, (2, "Data"), (2, "Web")]
+    assert lists(l1="Software", l2="Web") == [*first, (2, "Data"), (2, "Web"), (3, "Front")]
+    assert lists(keyword="cook") == [(1, "Food")]
+    assert plan.cascading_facets(spark, base).count() == 0

@@ -39,9 +39,10 @@ def test_percentages_are_exact_for_huge_tables(spark):
     assert _one(spark, share, m=0, n=0) == 0
 
 
-def test_the_sparsity_profile_matches_stored_text_exactly(spark):
-    row = spark.createDataFrame([("Non", " Non ")], "company string, company_link string")
-    assert tuple(cleaning.null_placeholders(row, "sparsity").first()) == (None, " Non ")
+def test_every_profile_trims_all_text_cells(spark):
+    row = spark.createDataFrame([(" Non ", "\u00a0N/A ", 1)], "company string, title string, obs_id int")
+    assert tuple(cleaning.null_placeholders(row, "sparsity").first()) == (None, "N/A", 1)
+    assert tuple(cleaning.null_placeholders(row).first()) == (None, None, 1)
 
 
 def test_absent_portal_tables_are_skipped(spark, sf01, tmp_path):

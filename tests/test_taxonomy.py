@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtide.functions import taxonomy as tax
+from jobtide.operators import classify as cls
+from jobtide.plans import taxonomy as plan
 
 # Hand-derived classifications of single titles (only the title is set).
 TITLE_CASES = [
@@ -50,3 +52,16 @@ def test_title_flag(spark):
                                 ("Cook", None)], "t string, c string")
     got = [r[0] for r in df.select(tax.flag_it_by_title(F.col("t"), F.col("c"))).collect()]
     assert got == ["IT", "IT", "Non-IT"]
+
+
+def test_backfill_counts_tell_contradictions_from_gaps(spark):
+    fresh = {"category_primary": "IT", "domain_l1": None, "domain_l2": None, "domain_l3": None, "tax_confidence": None}
+    full = cls.backfill_taxonomy(spark.createDataFrame([("python developer", *fresh.values())], f"title string, {' string, '.join(fresh)} string")).first()
+    label = {c: full[c] for c in fresh}
+    cases = {"gap": label | {"domain_l3": "-"}, "number": label | {"domain_l3": None, "tax_confidence": label["tax_confidence"] + "00"},
+             "clash": label | {"domain_l3": None, "domain_l1": "Cooking"}, "text": label | {"domain_l2": "Non", "tax_confidence": "high"},
+             "whole": label | {"domain_l1": "Cooking"}}
+    rows = spark.createDataFrame([(name, "python developer", *case.values()) for name, case in cases.items()],
+                                 f"source string, title string, {' string, '.join(fresh)} string")
+    got = {r.source: (r.updated, r.differing, r.conflicting, r.l3_missing_after) for r in plan.backfill_counts(cls.backfill_taxonomy(rows)).collect()}
+    assert got == {"gap": (1, 1, 0, 0), "number": (1, 1, 0, 0), "clash": (1, 1, 1, 0), "text": (1, 1, 1, 0), "whole": (0, 0, 0, 0)}
