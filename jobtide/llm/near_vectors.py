@@ -4,7 +4,8 @@ Each tree splits the vectors again and again at a random hyperplane near their
 middle; vectors close to the plane spill over to both sides.  Vectors are
 compared within leaves only, in double precision, and since close vectors
 part in few trees, nearly every link shows up in some leaf.  The trees are
-fitted on a bounded sample; all vectors are sent down all of them.
+fitted on a bounded sample; where that gets too thin for a large table, leaves
+are split on through their middle.  All vectors are sent down all trees.
 
 Equal vectors are one from the start.  A leaf too full for one task, such as
 one of many near-copies, is compared block by block.  A leaf never lists its
@@ -30,16 +31,21 @@ LEAST_COSINE = 0.9
 TREES = 6
 SAMPLE_VECTORS = 16_384  # to fit the trees
 LEAF_VECTORS = 512       # wanted before spilling
-SAMPLED_PER_LEAF = 8     # at least, which bounds the leaves of a tree
+SAMPLED_PER_LEAF = 8     # at least, to fit the plane of a node
 BLOCK_VECTORS = 4_096    # compared in one task with as many others
 ROUTED = "leaf int, id long, copies long, vector binary, leaves array<int>"
 
 
 class Tree:
-    """Nodes in breadth-first order; node i has the children 2i + 1 and 2i + 2."""
+    """Nodes in breadth-first order; node i has the children 2i + 1 and 2i + 2.
 
-    def __init__(self, sample: np.ndarray, depth: int, margin: float, random: np.random.Generator) -> None:
-        self.depth, self.margin = depth, margin
+    Below ``depth`` levels of them, ``further`` planes through the middle of
+    each node's sample split it on; they are the same for all nodes, so a tree
+    stays small however many leaves it has.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int, further: int, margin: float, random: np.random.Generator) -> None:
+        self.depth, self.levels, self.margin = depth, depth + further, margin
         self.planes = random.standard_normal(((1 << depth) - 1, sample.shape[1]))
         self.planes /= np.linalg.norm(self.planes, axis=1, keepdims=True)
         self.cuts = np.zeros(len(self.planes))
@@ -50,6 +56,11 @@ class Tree:
             self.cuts[node] = np.quantile(heights, random.uniform(0.4, 0.6)) if len(own) else 0
             right = heights > self.cuts[node]
             inside[2 * node + 1], inside[2 * node + 2] = own[~right], own[right]
+        self.further = random.standard_normal((further, sample.shape[1]))
+        self.further /= np.linalg.norm(self.further, axis=1, keepdims=True)
+        self.middles = np.zeros((1 << depth, further))
+        for node, own in inside.items() if further else ():
+            self.middles[node - len(self.planes)] = np.median(sample[own] @ self.further.T, axis=0) if len(own) else 0
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(vector, leaf) for every leaf that a vector reaches, numbered from 0."""
@@ -59,16 +70,24 @@ class Tree:
             left, right = height <= self.margin, height > -self.margin
             rows = np.concatenate([rows[left], rows[right]])
             nodes = np.concatenate([2 * nodes[left] + 1, 2 * nodes[right] + 2])
-        return rows, nodes - len(self.planes)
+        nodes -= len(self.planes)
+        leaves = nodes
+        for plane, middles in zip(self.further, self.middles.T, strict=True):
+            height = vectors[rows] @ plane - middles[nodes]
+            left, right = height <= self.margin, height > -self.margin
+            rows, nodes = np.concatenate([rows[left], rows[right]]), np.concatenate([nodes[left], nodes[right]])
+            leaves = np.concatenate([2 * leaves[left], 2 * leaves[right] + 1])
+        return rows, leaves
 
 
 def forest(sample: np.ndarray, count: int, trees: int, least: float, seed: int = 11) -> list[Tree]:
     """Trees for ``count`` unit vectors like those of ``sample``."""
-    leaves = max(min(count // LEAF_VECTORS, len(sample) // SAMPLED_PER_LEAF), 1)
+    levels = int(np.log2(max(count // LEAF_VECTORS, 1)))
+    depth = min(levels, int(np.log2(max(len(sample) // SAMPLED_PER_LEAF, 1))))
     # Half of what two vectors at the threshold typically differ by along a random direction.
     margin = 0.5 * np.sqrt((2 - 2 * least) / sample.shape[1])
     random = np.random.default_rng(seed)
-    return [Tree(sample, int(np.log2(leaves)), margin, random) for _ in range(trees)]
+    return [Tree(sample, depth, levels - depth, margin, random) for _ in range(trees)]
 
 
 def _unit(vectors: list[np.ndarray], width: int) -> np.ndarray:
@@ -86,7 +105,7 @@ def _routed(batches: Iterator[pa.RecordBatch], trees: list[Tree], width: int) ->
             vectors = _unit([np.array(v) for v in part.column(2).to_pylist()], width)
             found = [tree.leaves(vectors) for tree in trees]
             rows = np.concatenate([rows for rows, _ in found])
-            leaves = np.concatenate([leaf + (number << tree.depth)
+            leaves = np.concatenate([leaf + (number << tree.levels)
                                      for number, (tree, (_, leaf)) in enumerate(zip(trees, found))])
             order = np.lexsort((leaves, rows))
             rows, leaves = rows[order], leaves[order]
