@@ -9,6 +9,7 @@ from jobtide.functions.cleaning import nullify, null_placeholders
 from jobtide.functions.times import day_of, parse_iso_utc
 from jobtide.operators.master import keyed_master_input, union_portal_tables
 from jobtide.operators.observations import newest_per_key
+from jobtide.sources.tables import POSTING_COLUMNS
 
 COMPARED = ("title", "company", "location", "compensation")
 
@@ -54,3 +55,23 @@ def release_diff(new: DataFrame, published: DataFrame) -> DataFrame:
     return both.withColumn("changed", changed).withColumn("status", status).select(
         "global_key", F.when(F.col("is").isNotNull(), F.col("source")).otherwise(F.col("old_source")).alias("source"), "status",
         F.when(F.col("status") == "changed", F.col("changed")).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+
+
+def field_losses(raw: DataFrame, days: int = 7, share: float = 0.5) -> DataFrame:
+    """(source, day, field, filled, baseline, alert): share of observations that hold a field, against the days before.
+
+    ``baseline`` is the share over all observations of the ``days`` calendar
+    days before, NULL if there are none.  A field alerts if it is filled less
+    than ``share`` times as often.
+    """
+    fields = [c for c in POSTING_COLUMNS if c not in ("source", "scraped_at")]
+    seen = (raw.select("obs_id", F.lower(nullify("source")).alias("source"), day_of(parse_iso_utc("scraped_at")).alias("day"),
+                       *(nullify(f).isNotNull().alias(f) for f in fields)).where("day is not null").distinct())
+    counts = seen.groupBy("source", "day").agg(F.count("*").alias("rows"), *(F.count_if(f).alias(f) for f in fields))
+    cells = counts.select("source", "day", "rows", F.inline(F.array(*(
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("present")) for f in fields))))
+    before = Window.partitionBy("source", "field").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    filled = F.col("present") / F.col("rows")
+    return (cells.withColumn("baseline", F.sum("present").over(before) / F.sum("rows").over(before))
+            .select("source", "day", "field", filled.alias("filled"), "baseline",
+                    F.coalesce(filled < share * F.col("baseline"), F.lit(False)).alias("alert")))

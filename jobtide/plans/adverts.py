@@ -103,3 +103,49 @@ def api_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
         master.write.option("timestampNTZFormat", JSON_TIME).option("ignoreNullFields", "false").json(p)))
     return (spark.read.schema(master.schema).option("timestampNTZFormat", JSON_TIME).json(path)
             .select("global_key", "source", "job_id", "title", "company", "location", "skills", "tax_confidence", "scraped_at"))
+
+
+def field_loss_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that a portal suddenly stops delivering, as happens when its page layout changes."""
+    return monitoring.field_losses(read_table(spark, base_dir, "postings_raw"))
+
+
+def open_adverts_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adverts open, opened and closed on each day per portal."""
+    return adverts.open_by_day(read_table(spark, base_dir, "postings_raw"))
+
+
+def adverts_by_posting_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adverts per portal and day of posting, by the portals' own dates."""
+    return adverts.posted_by_day(read_table(spark, base_dir, "postings_raw"))
+
+
+OPEN_ADVERTS_BY_DAY_SQL = f"""
+WITH a AS (SELECT c_source AS source, global_key, MIN(ts)::DATE AS f, MAX(ts)::DATE AS l
+           FROM ({q.cleaned_keys('postings_raw')}) WHERE ts IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT source, CAST(unnest(generate_series(MIN(f), MAX(l), INTERVAL 1 DAY)) AS DATE) AS day FROM a GROUP BY 1)
+SELECT d.source, d.day, COUNT(*) FILTER (WHERE day BETWEEN f AND l)::BIGINT AS open,
+       COUNT(*) FILTER (WHERE f = day)::BIGINT AS opened, COUNT(*) FILTER (WHERE l + 1 = day)::BIGINT AS closed
+FROM d JOIN a ON a.source IS NOT DISTINCT FROM d.source GROUP BY 1, 2
+"""
+
+
+def skill_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skills that employers ask for together, and how much more often than chance."""
+    return adverts.skill_pairs(read_table(spark, base_dir, "postings_raw"))
+
+
+SKILL_PAIRS_SQL = f"""
+WITH a AS (SELECT DISTINCT global_key, lower(trim(regexp_replace(unnest(string_split({q.clean('skills')}, ',')), '\\s+', ' ', 'g'))) AS s
+           FROM ({q.cleaned_keys('postings_raw')})),
+b AS (SELECT * FROM a WHERE s NOT IN ({q.tokens('any_case')})),
+u AS (SELECT s, COUNT(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.s AS skill_a, y.s AS skill_b, COUNT(*)::BIGINT AS adverts FROM b x JOIN b y ON x.global_key = y.global_key AND x.s < y.s GROUP BY 1, 2)
+SELECT skill_a, skill_b, adverts, adverts * (SELECT COUNT(DISTINCT global_key) FROM b) / (v.n * w.n)::DOUBLE AS lift
+FROM p JOIN u v ON v.s = skill_a JOIN u w ON w.s = skill_b
+"""
+
+
+def advert_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per real advert, whatever portal, URL or id it was seen under."""
+    return adverts.catalogue(read_table(spark, base_dir, "postings_raw"))

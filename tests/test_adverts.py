@@ -16,6 +16,8 @@ CASES = [
     (plan.advert_change_history, plan.ADVERT_CHANGE_HISTORY_SQL),
     (plan.skill_demand_by_month, plan.SKILL_DEMAND_BY_MONTH_SQL),
     (plan.row_drop_alerts, plan.ROW_DROP_ALERTS_SQL),
+    (plan.skill_pairs, plan.SKILL_PAIRS_SQL),
+    (plan.open_adverts_by_day, plan.OPEN_ADVERTS_BY_DAY_SQL),
 ]
 
 
@@ -120,3 +122,47 @@ def test_json_export_keeps_every_advert_as_it_is(spark, tmp_path, sf01):
                    "n": ("p", None, None, None, None, None, None, None)}
     assert plan.api_json_export(spark, sf01).agg(F.count_distinct("global_key"), F.count("*")).first()[:] == \
         (n := spark.read.parquet(f"{sf01}/master_export.parquet").count(), n)
+
+
+def test_field_losses_compare_with_the_week_before(spark):
+    filled = {1: 8, 3: 4, 4: 3, 20: 0}  # of ten observations each
+    rows = [{"obs_id": 100 * day + n, "source": "P", "job_url": "u", "skills": "a" if n < some else "N/A", "scraped_at": f"2026-03-{day:02} 00:00:00"}
+            for day, some in filled.items() for n in range(10)]
+    got = monitoring.field_losses(_table(spark, rows + rows[:5])).where("field in ('skills', 'title')").collect()
+    assert {(r.day.day, r.field): (r.filled, r.baseline, r.alert) for r in got} == {
+        (1, "skills"): (0.8, None, False), (3, "skills"): (0.4, 0.8, False), (4, "skills"): (0.3, 0.6, False), (20, "skills"): (0.0, None, False),
+        **{(d, "title"): (0.0, None if d in (1, 20) else 0.0, False) for d in filled}}
+    assert monitoring.field_losses(_table(spark, rows), share=0.51).where("alert").count() == 2
+
+
+def test_posting_days_are_read_in_every_form(spark):
+    seen = "2026-03-31 10:30:00"
+    cases = {"2026-02-28": "2026-02-28", "2026-02-30": None, " mar  5, 2026": "2026-03-05", "September 12, 2025": "2025-09-12", "Sept 12, 2025": None,
+             "Feb 30, 2026": None, "Today": "2026-03-31", "Reposted yesterday": "2026-03-30", "11 hours ago": "2026-03-30", "1 minute ago": "2026-03-31",
+             "2 Weeks ago": "2026-03-17", "Reposted 1 month ago": "2026-02-28", "a week ago": None, "Reposted 2026-02-28": None, None: None}
+    rows = spark.createDataFrame([(c, seen) for c in cases], "posted string, seen string")
+    day = adverts.posting_day(F.col("posted"), F.col("seen").cast("timestamp_ntz"))
+    assert {r.posted: r.day and str(r.day) for r in rows.select("posted", day.alias("day")).collect()} == cases
+    undated = rows.select(adverts.posting_day(F.lit("today"), F.lit(None).cast("timestamp_ntz")).alias("day"))
+    assert undated.where("day is not null").isEmpty()
+    raw = _table(spark, [{"obs_id": i, "source": "P", "job_url": u, "posted_date": p, "scraped_at": seen} for i, (u, p) in enumerate(
+        [("a", "today"), ("a", "2 days ago"), ("b", "Mar 29, 2026"), ("c", "soon")])])
+    assert [tuple(r) for r in adverts.posted_by_day(raw).collect()] == [("p", datetime.date(2026, 3, 29), 2)]
+
+
+def test_catalogue_joins_adverts_that_look_the_same(spark, sf01):
+    def row(obs_id, day, **cells):
+        return {"obs_id": obs_id, "source": "P", "scraped_at": day and f"2026-03-{day:02} 00:00:00", **cells}
+    rows = [row(1, 1, job_url="b", job_id="1", title="Old", company="Acme", location="X", skills="Go"),
+            row(2, 3, job_id="1", title=" Data  Clerk", skills="N/A"), row(3, None, job_url="b", title="Undated"),
+            row(4, 9, job_url="c", source="Q", title="data clerk", company="ACME", location="x", compensation="5"),
+            row(5, 2, job_url="d", title="Data Clerk", company="Acme"), row(6, 2, job_url="e", title="Data Clerk", company="Acme")]
+    got = {r.advert_key: tuple(r)[1:] for r in adverts.catalogue(_table(spark, [*rows, rows[0]])).collect()}
+
+    def day(n):
+        return datetime.datetime(2026, 3, n)
+    assert got == {"b": (["b", "c", "p:1"], ["p", "q"], "data clerk", "ACME", "x", "5", "Go", day(1), day(9)),
+                   "d": (["d"], ["p"], "Data Clerk", "Acme", None, None, None, day(2), day(2)),
+                   "e": (["e"], ["p"], "Data Clerk", "Acme", None, None, None, day(2), day(2))}
+    found = plan.advert_catalogue(spark, sf01).select(F.explode("global_keys").alias("k")).agg(F.count("*"), F.count_distinct("k")).first()
+    assert found[0] == found[1] == plan.resolve_adverts(spark, sf01).count()
