@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from jobtide.llm.fm_index import FMIndex
 from jobtide.llm.tables import Steps
-from jobtide.llm.words import blocks, mixed, sequences
+from jobtide.llm.words import blocks, sequences
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
