@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from jobtide.operators import pages as po
 from jobtide.plans import pages as plan
