@@ -44,10 +44,11 @@ def spliced_count(text: str, by: Tokenizer, chunk: int = HUGE_CHARS, overlap: in
     guard = max([len(t.content) for t in by.get_added_tokens_decoder().values()], default=0) + 2
     overlap = min(max(overlap, 2 * guard), chunk // 2)
     spans = [(at, min(at + chunk, len(text))) for at in range(0, max(len(text) - overlap, 1), chunk - overlap)]
-    encoded = by.encode_batch([text[a:b] for a, b in spans], add_special_tokens=False)
     total, skipped = 0, 0  # tokens before the current chunk's splice; its own tokens before that
-    (start, end), left = spans[0], encoded[0]
-    for (next_start, next_end), right in zip(spans[1:], encoded[1:]):
+    start, end = spans[0]
+    left = by.encode(text[start:end], add_special_tokens=False)
+    for next_start, next_end in spans[1:]:  # only two neighbouring chunks are held at a time
+        right = by.encode(text[next_start:next_end], add_special_tokens=False)
         left_places, left_tokens = _beginnings(left, start)
         right_places, right_tokens = _beginnings(right, next_start)
         shared, i, j = np.intersect1d(left_places, right_places, assume_unique=True, return_indices=True)
