@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from jobtide.functions import taxonomy as tax
 from jobtide.operators import classify as cls
+from jobtide.operators import role_model
 from jobtide.sources import sinks
 from jobtide.sources.tables import read_table
-from jobtide.sources.workspace import work_root
+from jobtide.sources.workspace import new_run_dir, settled, work_root
 
 CLASSIFY_INPUT = ("obs_id", "title", "skills", "position", "employment_type")
 
@@ -130,3 +131,19 @@ def backfill_counts(filled: DataFrame) -> DataFrame:
 def backfill_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of a taxonomy backfill of the stored portal rows."""
     return backfill_counts(taxonomy_backfill_rows(read_table(spark, base_dir, "portal_rows")))
+
+
+def role_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learned IT / Non-IT labels of adverts without a category, and of the test fold.
+
+    The fitted model and its accuracy on the test fold are written to a run
+    folder of their own, as ``model`` and ``accuracy``.
+    """
+    raw = read_table(spark, base_dir, "postings_raw", (*CLASSIFY_INPUT, "category_primary"))
+    examples = settled(role_model.role_examples(raw), "role-examples")
+    model = role_model.fit_role_model(examples)
+    run = new_run_dir(spark, "role-classifier")
+    model.write().save(f"{run}/model")
+    predictions = role_model.predicted_roles(examples.where("label is null or test"), model)
+    role_model.accuracy(predictions).write.parquet(f"{run}/accuracy")
+    return predictions.select("obs_id", "predicted", "p_it")
