@@ -51,8 +51,9 @@ def change_history(raw: DataFrame, fields: tuple[str, ...] = HISTORY_FIELDS) ->
     """Versions of each field of each advert: what it showed, from when until when, and in how many observations.
 
     Values are compared in order of time, however late they arrived.  Missing
-    values neither end nor begin a version.  Runs are found within each day
-    first, so an advert observed very often is spread over its days.
+    values neither end nor begin a version.  Runs are found within each day,
+    and only one row per day tells where they go on and which number they
+    have, so an advert observed very often is spread over its days.
     """
     seen = F.struct(parse_iso_utc("scraped_at").alias("at"), "obs_id")
     observations = (raw.select(global_key_of_raw().alias("global_key"), seen.alias("seen"), *(nullify(f).alias(f) for f in fields))
@@ -61,10 +62,22 @@ def change_history(raw: DataFrame, fields: tuple[str, ...] = HISTORY_FIELDS) ->
     values = observations.select("global_key", "seen", cells).where("value is not null").select(
         "global_key", "field", "value", "seen", day_of(F.col("seen.at")).alias("day"), F.lit(1).alias("observations"))
     by = ["global_key", "field"]
-    order = Window.partitionBy(*by).orderBy("seen")
-    return _runs(_runs(values, [*by, "day"]).drop("run"), by).select(
-        *by, F.row_number().over(order).alias("version"), "value", F.col("seen.at").alias("valid_from"),
-        F.lead("seen.at").over(order).alias("valid_to"), "observations")
+    runs = _runs(values, [*by, "day"]).withColumn("at", F.col("seen.at"))
+
+    days = Window.partitionBy(*by).orderBy("day")
+    later_days = Window.partitionBy(*by).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    first_new = F.when(F.col("goes_on") == 1, F.col("second_at")).otherwise(F.col("first_at"))
+    joints = (runs.groupBy(*by, "day").agg(
+        F.min_by("value", "run").alias("first"), F.max_by("value", "run").alias("last"), F.max("run").alias("runs"),
+        F.min("at").alias("first_at"), F.min(F.when(F.col("run") == 2, F.col("at"))).alias("second_at"))
+        .withColumn("goes_on", F.lag("last").over(days).eqNullSafe(F.col("first")).cast("int"))
+        .select(*by, "day", (F.sum(F.col("runs") - F.col("goes_on")).over(days) - F.col("runs")).alias("before"),
+                F.min(first_new).over(later_days).alias("next_day_at")))
+    next_at = F.lead("at").over(Window.partitionBy(*by, "day").orderBy("run"))
+    return (runs.withColumn("next_at", next_at).join(joints.hint("merge"), [*by, "day"])
+            .groupBy(*by, (F.col("before") + F.col("run")).cast("int").alias("version"))
+            .agg(F.first("value").alias("value"), F.min("at").alias("valid_from"), F.min(F.coalesce("next_at", "next_day_at")).alias("valid_to"),
+                 F.sum("observations").alias("observations")))
 
 
 def skill_items(skills: str = "skills") -> Column:

@@ -76,6 +76,25 @@ def test_history_ignores_missing_values_and_arrival(spark):
                                            (4, "a", at[3], None, 1)]
 
 
+def test_history_of_an_advert_seen_often_is_spread_over_tasks(spark):
+    start = datetime.datetime(2026, 3, 1)
+    # the title stays for two days and a half in the middle, and is another each time before and after
+    titles = [f"t{0 if 30 <= i < 90 else i}" for i in range(240)]
+    rows = [{"obs_id": i, "job_url": "u", "title": t, "scraped_at": str(start + datetime.timedelta(hours=i))} for i, t in enumerate(titles)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = adverts.change_history(_table(spark, rows)).withColumn("task", F.spark_partition_id()).orderBy("version").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    first = [*range(31), *range(90, 240)]
+    ends = [*first[1:], None]
+    assert [(r.version, r.valid_from, r.valid_to, r.observations) for r in got] == [
+        (n, start + datetime.timedelta(hours=i), end and start + datetime.timedelta(hours=end), 60 if i == 30 else 1)
+        for n, (i, end) in enumerate(zip(first, ends, strict=True), 1)]
+    assert len({r.task for r in got}) > 1
+
+
 def test_skill_shares_look_back_one_calendar_month(spark):
     rows = [{"obs_id": i, "job_url": url, "skills": skills, "scraped_at": f"2026-{month:02}-05 10:00:00"} for i, (month, url, skills) in enumerate([
         (1, "u", "SQL, sql , Power  BI,, N/A"), (1, "v", "sql"), (2, "u", "sql"), (2, "u", "Go"), (4, "u", "Go"), (5, "v", "-")])]
